@@ -25,14 +25,14 @@ import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
     ACTIVE_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, TO_COL, interval, null_safe_equal, ts_lit,
 )
 from lakehist.operators import changes
-from lakehist.operators.sequence import DEFAULT_SLICE_SECONDS, time_slice, with_neighbors
+from lakehist.operators.sequence import DEFAULT_SLICE_SECONDS, slicer_for, with_neighbors
 
 # Event kinds, in their order at equal times.
 SEED, STATE, TOMBSTONE = 0, 1, 2
@@ -50,6 +50,7 @@ class MergeOptions:
     close_gap: dt.timedelta = ONE_MINUTE
     now: dt.datetime | None = None
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS
+    hot_key_rows: int | None = None
 
 
 @dataclasses.dataclass
@@ -109,6 +110,12 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     tombs = tombs.withColumn("_kind", F.lit(TOMBSTONE))
     events = states.unionByName(tombs, allowMissingColumns=True)
 
+    # Events per key are at most the key's batch rows plus its seed, so the raw batch decides.
+    slicer = slicer_for(rows, keys, F.col("_time"), opts.slice_seconds, opts.hot_key_rows)
+    if slicer is None:
+        merged, late = _merge_by_key(history, events, opts, columns, data_cols, tracked)
+        return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
+
     # 2. seeds: the newest stored row of each affected key
     hist = history.withColumn("_rid", F.monotonically_increasing_id())
     affected = events.select(*keys).distinct()
@@ -142,7 +149,6 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     # Keys without stored rows have no seed, so _had_active is NULL there.
     items = items.withColumn("_had_active", F.coalesce(F.col("_had_active"), F.lit(0)))
     order = [F.col("_time"), F.col("_kind"), F.col(LOAD_COL), F.struct(*[F.col(c) for c in tracked])]
-    slicer = time_slice(F.col("_time"), opts.slice_seconds) if opts.slice_seconds else None
     items = with_neighbors(items, keys, order, ["_kind", *tracked], slicer, prev_name="_p", next_name="_n")
     prev_is_state = F.coalesce(F.col("_p._kind").isin(SEED, STATE), F.lit(False))
     same_as_prev = prev_is_state & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
@@ -180,6 +186,87 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
 
 
+STORED, CLOSE = -1, 3
+
+
+def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, columns: list[str],
+                  data_cols: list[str], tracked: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The merge as one per-key window, used when no key is hot.
+
+    Closed rows never change, so they go from the scan straight to the output
+    without a shuffle.  Only open rows, the newest closed row of each key (a
+    map-side-combined aggregate) and the batch events are shuffled by key; the
+    last stored row of a key is its seed.
+    """
+    keys = list(opts.keys)
+    ctype = history.schema[opts.change_col].dataType
+    open_end = ts_lit(OPEN_END, history.schema[TO_COL].dataType)
+    vals = F.struct(*[F.col(c) for c in data_cols])
+    is_open = F.col(ACTIVE_COL) == 1
+    closed = history.where(~is_open | F.col(ACTIVE_COL).isNull())
+    newest_closed = (closed.groupBy(*keys)
+                     .agg(F.max(F.struct(F.col(FROM_COL).alias("a"), F.col(ACTIVE_COL).alias("b"),
+                                         F.col(LOAD_COL).alias("c"), vals.alias("d"),
+                                         F.struct(*[F.col(c) for c in columns]).alias("r"))).alias("_m"))
+                     .select("_m.r.*").withColumn("_copy", F.lit(True)))
+    stored = (history.where(is_open).withColumn("_copy", F.lit(False)).unionByName(newest_closed)
+              .withColumns({"_phase": F.lit(0), "_kind": F.lit(STORED), "_time": F.col(FROM_COL)}))
+    ev = events.withColumns({"_phase": F.lit(1), "_copy": F.lit(False)})
+    items = stored.unionByName(ev, allowMissingColumns=True)
+    t2 = F.when(F.col("_phase") == 0, F.col(ACTIVE_COL)).otherwise(F.col("_kind"))
+    t1 = F.when(F.col("_phase") == 0, F.col(FROM_COL)).otherwise(F.col("_time"))
+    items = items.withColumn("_o", F.struct(F.col("_phase"), t1.alias("t1"), t2.alias("t2"),
+                                            F.col(LOAD_COL).alias("t3"), vals.alias("v")))
+    w = Window.partitionBy(*keys).orderBy("_o")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seed_time = F.coalesce(F.col(opts.change_col).cast(ctype), F.col(FROM_COL) - interval(opts.start_offset))
+    seed_last = F.when(is_open, seed_time).otherwise(F.greatest(F.col(TO_COL), seed_time))
+    stored_row = F.col("_phase") == 0
+    items = items.select(
+        "*",
+        (stored_row & F.coalesce(F.lead("_phase").over(w) == 1, F.lit(False))).alias("_seed"),
+        F.last(F.when(stored_row, seed_last), ignorenulls=True).over(upto).alias("_seed_last"),
+        F.coalesce(F.max(F.when(stored_row, F.col(ACTIVE_COL))).over(upto), F.lit(0)).alias("_had_active"))
+    kind = (F.when(~stored_row, F.col("_kind"))
+            .when(F.col("_seed") & is_open, F.lit(SEED)).when(F.col("_seed"), F.lit(CLOSE)).otherwise(F.lit(STORED)))
+    items = items.withColumn("_kind", kind)
+    on_time = stored_row | F.col("_seed_last").isNull() | (F.col("_time") >= F.col("_seed_last"))
+    late = items.where(~on_time).select(*data_cols, "_time", "_kind")
+    items = items.where(on_time)
+
+    prev = F.lag(F.struct(F.col("_kind").alias("k"), *[F.col(c) for c in tracked])).over(w)
+    items = items.withColumn("_p", prev)
+    prev_is_state = F.coalesce(F.col("_p.k").isin(SEED, STATE), F.lit(False))
+    same = prev_is_state & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
+    skip = (((F.col("_kind") == STATE) & same)
+            | ((F.col("_kind") == TOMBSTONE) & F.coalesce(F.col("_p.k").isin(TOMBSTONE, CLOSE), F.lit(True))))
+    kept = items.where(~skip)
+    kept = kept.withColumn("_n", F.lead(F.struct(F.col("_kind").alias("k"), F.col("_time").alias("t"))).over(w))
+
+    out = kept.where(F.col("_kind").isin(SEED, STATE) | ((F.col("_kind") == STORED) & ~F.col("_copy")))
+    version = F.col("_kind").isin(SEED, STATE)
+    start = F.when(F.col("_kind") == STATE, F.col("_time") + interval(opts.start_offset)).otherwise(F.col(FROM_COL))
+    nk, nt = F.col("_n.k"), F.col("_n.t")
+    end = (F.when(nk.isNull(), open_end)
+           .when(nk == TOMBSTONE, F.greatest(nt, start))
+           .otherwise(F.greatest(nt - interval(opts.close_gap), start)))
+    by_tomb = version & F.coalesce(nk == TOMBSTONE, F.lit(False))
+    exprs = {
+        FROM_COL: F.when(version, start).otherwise(F.col(FROM_COL)),
+        TO_COL: F.when(version, end).otherwise(F.col(TO_COL)),
+        ACTIVE_COL: F.when(version, F.when(nk.isNull(), F.lit(1)).otherwise(F.lit(0))).otherwise(F.col(ACTIVE_COL))
+        .cast("int"),
+    }
+    if opts.delete_col:
+        exprs[opts.delete_col] = F.when(by_tomb, nt).otherwise(F.col(opts.delete_col))
+    change = (F.when(F.col("_kind") == STORED, F.lit(PASSED)).when(F.col("_kind") == SEED, F.lit(RE_ENDED))
+              .when(F.col("_had_active") == 1, F.lit(UPDATED)).otherwise(F.lit(NEW)))
+    out = out.select(*[exprs.get(c, F.col(c)).alias(c) for c in columns],
+                     change.alias("_change"), by_tomb.alias("_by_tombstone"))
+    passed = closed.select(*columns, F.lit(CLOSED_BEFORE).alias("_change"), F.lit(False).alias("_by_tombstone"))
+    return passed.unionByName(out), late
+
+
 def merge_counts(merged: DataFrame) -> list[Column]:
     """Aggregates giving row_count, new, updated, hard_delete and inactive of a merge."""
     ch = F.col("_change")
@@ -194,7 +281,7 @@ def merge_counts(merged: DataFrame) -> list[Column]:
 
 def version_chain(feed: DataFrame, keys: Sequence[str], change_col: str, tracked: Sequence[str],
                   close_gap: dt.timedelta = ONE_MINUTE, start_offset: dt.timedelta = dt.timedelta(0),
-                  slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+                  slice_seconds: int | None = DEFAULT_SLICE_SECONDS, hot_key_rows: int | None = None) -> DataFrame:
     """All changes of each key as a chain of versions; deletes are not applied.
 
     Rows equal in all columns but load time and lineage count once (latest
@@ -213,7 +300,7 @@ def version_chain(feed: DataFrame, keys: Sequence[str], change_col: str, tracked
             .select(*columns))
     values = F.struct(*[F.col(c) for c in group])
     order = [F.col(change_col), F.col(LOAD_COL), values]
-    slicer = time_slice(F.col(change_col), slice_seconds) if slice_seconds else None
+    slicer = slicer_for(rows, keys, F.col(change_col), slice_seconds, hot_key_rows)
     rows = with_neighbors(rows, keys, order, list(tracked), slicer, prev_name="_p", next_name="_n")
     same = F.col("_p").isNotNull() & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
     kept = rows.where(~same).drop("_p", "_n")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakehist.functions.columns import (
     ACTIVE_COL, FROM_COL, LOAD_COL, OPEN_END, TO_COL, null_safe_equal, row_checksum, ts_lit,
 )
-from lakehist.operators.sequence import time_slice, with_neighbors, with_running
+from lakehist.operators.sequence import slicer_for, with_neighbors, with_running
 
 
 def _row(df: DataFrame) -> Column:
@@ -48,7 +48,7 @@ def changes_between(history: DataFrame, key: str, t1: dt.datetime, t2: dt.dateti
 
 
 def as_of_versions(events: DataFrame, versions: DataFrame, key: str, at: str, carry: Sequence[str],
-                   order: Sequence[str] = (ACTIVE_COL, LOAD_COL)) -> DataFrame:
+                   order: Sequence[str] = (ACTIVE_COL, LOAD_COL), hot_key_rows: int | None = None) -> DataFrame:
     """Attach to each event row the version valid at its time ``at``.
 
     The version is the one with from <= at <= to; among several, the latest
@@ -72,7 +72,7 @@ def as_of_versions(events: DataFrame, versions: DataFrame, key: str, at: str, ca
         F.lit(None).cast(v_items.schema["_v"].dataType).alias("_v"), "_eid")
     items = v_items.unionByName(e_items)
     ordering = [F.col("_t"), F.col("_k"), *[F.col(f"_v.{c}") for c in order], F.col("_eid")]
-    slicer = time_slice(F.col("_t"))
+    slicer = slicer_for(items, [key], F.col("_t"), hot_rows=hot_key_rows)
     # The last version started at or before each item, and the latest end among versions before it.
     items = with_running(items, [key], ordering, {
         "_last_start": ("max", F.when(F.col("_k") == 0, F.struct(*ordering[:1], *ordering[2:-1], F.col("_v")))),
@@ -85,7 +85,7 @@ def as_of_versions(events: DataFrame, versions: DataFrame, key: str, at: str, ca
     direct = probes.where(covered).select("_eid", lv.alias("_m"))
     # Rare: an earlier, overlapping version still covers the event.
     pending = probes.where(maybe).select(key, "_t", "_eid")
-    overlap_vs = _holding_later_start(vs, key).select(key, F.struct(*[F.col(c) for c in vcols]).alias("_v"))
+    overlap_vs = _holding_later_start(vs, key, hot_key_rows).select(key, F.struct(*[F.col(c) for c in vcols]).alias("_v"))
     fallback = (pending.join(overlap_vs.withColumnRenamed(key, "_vk"),
                              on=(F.col(key) == F.col("_vk")) & (F.col(f"_v.{FROM_COL}") <= F.col("_t"))
                              & (F.col("_t") <= F.col(f"_v.{TO_COL}")), how="inner")
@@ -98,15 +98,16 @@ def as_of_versions(events: DataFrame, versions: DataFrame, key: str, at: str, ca
                       F.col(f"_m.{FROM_COL}").alias("version_from"))
 
 
-def _holding_later_start(versions: DataFrame, key: str) -> DataFrame:
+def _holding_later_start(versions: DataFrame, key: str, hot_key_rows: int | None = None) -> DataFrame:
     """Versions within whose [from, to] another version of their key starts."""
     rows = versions.withColumn("_rid", F.monotonically_increasing_id())
     order = [F.col(FROM_COL), F.col(TO_COL), F.col("_rid")]
-    rows = with_neighbors(rows, [key], order, [FROM_COL], time_slice(F.col(FROM_COL)), prev_name="_p", next_name="_n")
+    slicer = slicer_for(rows, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
+    rows = with_neighbors(rows, [key], order, [FROM_COL], slicer, prev_name="_p", next_name="_n")
     return rows.where(F.coalesce(F.col(f"_n.{FROM_COL}") <= F.col(TO_COL), F.lit(False))).drop("_p", "_n", "_rid")
 
 
-def overlapping_rows(history: DataFrame, key: str) -> DataFrame:
+def overlapping_rows(history: DataFrame, key: str, hot_key_rows: int | None = None) -> DataFrame:
     """Rows whose [from, to] shares more than one instant with another row of the same key.
 
     Rows are ordered by start; a row overlaps an earlier one when the latest end
@@ -115,7 +116,7 @@ def overlapping_rows(history: DataFrame, key: str) -> DataFrame:
     """
     rows = history.where(F.col(FROM_COL) < F.col(TO_COL)).withColumn("_rid", F.monotonically_increasing_id())
     order = [F.col(FROM_COL), F.col(TO_COL), F.col("_rid")]
-    slicer = time_slice(F.col(FROM_COL))
+    slicer = slicer_for(rows, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
     rows = with_running(rows, [key], order, {"_prev_to": ("max", F.col(TO_COL))}, slicer, include_current=False)
     rows = with_neighbors(rows, [key], order, [FROM_COL], slicer, prev_name="_p", next_name="_n")
     hit = F.coalesce(F.col("_prev_to") > F.col(FROM_COL), F.lit(False)) | F.coalesce(
@@ -123,7 +124,7 @@ def overlapping_rows(history: DataFrame, key: str) -> DataFrame:
     return rows.where(hit).drop("_prev_to", "_p", "_n", "_rid")
 
 
-def integrity_audit(history: DataFrame, key: str) -> DataFrame:
+def integrity_audit(history: DataFrame, key: str, hot_key_rows: int | None = None) -> DataFrame:
     """Problems per key: several_open, inverted, overlap and flag_mismatch, with rows involved."""
     open_end = ts_lit(OPEN_END, history.schema[TO_COL].dataType)
     per_key = history.groupBy(key).agg(
@@ -135,13 +136,14 @@ def integrity_audit(history: DataFrame, key: str) -> DataFrame:
         "stack(3, 'several_open', several_open, 'inverted', inverted, 'flag_mismatch', flag_mismatch)"
     ).alias("problem", "n_rows"))
     stacked = stacked.where(F.when(F.col("problem") == "several_open", F.col("n_rows") > 1).otherwise(F.col("n_rows") > 0))
-    overlaps = (overlapping_rows(history, key).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    overlaps = (overlapping_rows(history, key, hot_key_rows).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
                 .select(key, F.lit("overlap").alias("problem"), "n_rows"))
     return stacked.select(key, "problem", F.col("n_rows").cast("long")).unionByName(
         overlaps.select(key, "problem", F.col("n_rows").cast("long")))
 
 
-def collapse_versions(history: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
+def collapse_versions(history: DataFrame, key: str, compare: Sequence[str],
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Merge consecutive versions of a key equal in ``compare`` into one.
 
     Each run keeps its first row's values, with the end bound and flag of its last row.
@@ -149,7 +151,7 @@ def collapse_versions(history: DataFrame, key: str, compare: Sequence[str]) -> D
     cols = history.columns
     rows = history.withColumn("_rid", F.monotonically_increasing_id())
     order = [F.col(FROM_COL), F.col(TO_COL), F.col(LOAD_COL), _row(history), F.col("_rid")]
-    slicer = time_slice(F.col(FROM_COL))
+    slicer = slicer_for(rows, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
     rows = with_neighbors(rows, [key], order, list(compare), slicer, prev_name="_p", next_name="_n")
     starts = ~F.coalesce(F.col("_p").isNotNull() & null_safe_equal(
         [F.col(c) for c in compare], [F.col(f"_p.{c}") for c in compare]), F.lit(False))
@@ -225,11 +227,12 @@ def approx_distinct(feed: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(key, rsd).cast("double").alias("approx_customers"))
 
 
-def attribute_changes(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def attribute_changes(versions: DataFrame, key: str, columns: Sequence[str],
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Per attribute, how many versions (other than a key's first) changed it."""
     order = [F.col(FROM_COL), F.col(LOAD_COL), F.struct(*[F.col(c) for c in versions.columns])]
-    rows = with_neighbors(versions, [key], order, list(columns), time_slice(F.col(FROM_COL)),
-                          prev_name="_p", next_name="_n")
+    slicer = slicer_for(versions, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
+    rows = with_neighbors(versions, [key], order, list(columns), slicer, prev_name="_p", next_name="_n")
     counts = rows.where(F.col("_p").isNotNull()).agg(
         *[F.count_if(~F.col(c).eqNullSafe(F.col(f"_p.{c}"))).cast("long").alias(c) for c in columns])
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SLICE_SECONDS = 3600
+# A key with more rows than this in one scan is split into time slices.  Below
+# it a plain window per key is cheaper (one shuffle instead of four).
+HOT_KEY_ROWS = 1_000_000
 
 
 def time_slice(time: Column, seconds: int = DEFAULT_SLICE_SECONDS) -> Column:
@@ -28,6 +31,28 @@ def time_slice(time: Column, seconds: int = DEFAULT_SLICE_SECONDS) -> Column:
     return F.coalesce(F.floor(micros / F.lit(seconds * 1_000_000)), F.lit(-(2**62))).cast("long")
 
 
+def heaviest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest key group, from a map-side-combined count (one small job)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def slicer_for(df: DataFrame, keys: Sequence[str], time: Column, seconds: int | None = DEFAULT_SLICE_SECONDS,
+               hot_rows: int | None = None) -> Column | None:
+    """Time slices for a per-key scan when some key exceeds hot_rows, else None (plain window).
+
+    hot_rows defaults to HOT_KEY_ROWS; 0 always slices and a negative value
+    never does.  Both strategies give the same result; this only picks the
+    cheaper one for the data at hand.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    if not seconds or hot_rows < 0:
+        return None
+    if hot_rows > 0 and heaviest_key_rows(df, keys) <= hot_rows:
+        return None
+    return time_slice(time, seconds)
+
+
 def _order_struct(order: Sequence[Column]) -> Column:
     return F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
 

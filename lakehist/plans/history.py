@@ -84,31 +84,49 @@ def evolve_history(history: DataFrame, source: DataFrame) -> DataFrame:
     return history.select(*cols, *kept, *VALIDITY_COLS)
 
 
+def history_marks(history: DataFrame, spec: TableSpec, now: dt.datetime | None) -> dict:
+    """The load mark and (with a delete column) the delete mark of stored history, in one job."""
+    aggs = [F.max(LOAD_COL).alias("load_mark")]
+    if spec.delete_col and now is not None:
+        aggs.append(_delete_mark_expr(history, spec.delete_col, now).alias("delete_mark"))
+    return history.agg(*aggs).first().asDict()
+
+
 def batch_rows(feed: DataFrame, history: DataFrame, spec: TableSpec, now: dt.datetime | None,
-               upto: Column | None = None) -> DataFrame:
+               upto: Column | None = None, marks: dict | None = None) -> DataFrame:
     """Rows to merge: loaded after the load mark, or with a delete newly due.
 
     Both marks come from the stored rows and reach the scan as literals.  upto
     bounds the load time of the incremental part, for replays.
     """
-    mark = changes.mark_literal(changes.load_watermark(history))
+    got = marks if marks is not None else history_marks(history, spec, now)
+    ltype = history.schema[LOAD_COL].dataType
+    mark = F.lit(got["load_mark"]).cast(ltype)
     cond = F.coalesce(F.col(LOAD_COL) > mark, F.lit(True))
     if upto is not None:
         cond = cond & (F.col(LOAD_COL) <= upto)
     if spec.delete_col and now is not None:
-        dmark = changes.mark_literal(changes.delete_watermark(history, spec.delete_col, now))
+        dtype = feed.schema[spec.delete_col].dataType
+        dmark = F.lit(got["delete_mark"]).cast(dtype)
         d = F.col(spec.delete_col)
-        cond = cond | F.coalesce((d > dmark) & (d <= ts_lit(now, feed.schema[spec.delete_col].dataType)), F.lit(False))
+        cond = cond | F.coalesce((d > dmark) & (d <= ts_lit(now, dtype)), F.lit(False))
     return feed.where(cond)
 
 
+def _delete_mark_expr(history: DataFrame, delete_col: str, now: dt.datetime) -> Column:
+    dtype = history.schema[delete_col].dataType
+    due = F.col(delete_col) <= ts_lit(now, dtype)
+    return F.coalesce(F.max(F.when(due, F.col(delete_col))), ts_lit(changes.NO_DELETE_MARK, dtype))
+
+
 def merge_feed(history: DataFrame, source: DataFrame, spec: TableSpec, now: dt.datetime | None,
-               upto: Column | None = None) -> MergeResult:
+               upto: Column | None = None, marks: dict | None = None, hot_key_rows: int | None = None) -> MergeResult:
     """Incremental merge of a source into stored history (history_merge rules)."""
     if spec.on_drift == "evolve":
         history = evolve_history(history, source)
-    batch = batch_rows(source, history, spec, now, upto)
-    return merge_history(history, batch, options(spec, now))
+    batch = batch_rows(source, history, spec, now, upto, marks)
+    opts = dataclasses.replace(options(spec, now), hot_key_rows=hot_key_rows)
+    return merge_history(history, batch, opts)
 
 
 @dataclasses.dataclass
@@ -144,28 +162,49 @@ def write_initial(spark: SparkSession, df: DataFrame, sink: str) -> tuple[str, L
     return path, LoadCounts(row_count=n, new=n, updated=0, hard_delete=int(got["closed"] or 0), inactive=0)
 
 
+def _observed_marks(df: DataFrame, spec: TableSpec, next_now: dt.datetime | None) -> list[Column]:
+    aggs = [F.max(LOAD_COL).alias("load_mark")]
+    if spec.delete_col and next_now is not None:
+        aggs.append(_delete_mark_expr(df, spec.delete_col, next_now).alias("delete_mark"))
+    return aggs
+
+
 def replay_batches(spark: SparkSession, feed: DataFrame, spec: TableSpec, sink: str) -> DataFrame:
     """Rebuild history by replaying every load batch in order.
 
     The first batch is a first load and each later batch a merge, with now
-    equal to the batch's load time.  Each step is written as a snapshot of the
-    sink, which keeps the plan short and lets a stopped replay resume.
+    equal to the batch's load time; the tombstone scan covers the whole feed.
+    Each step is one Spark job: it writes the sink's next snapshot (which keeps
+    the plan short and lets a stopped replay resume) and observes the marks
+    the next step needs while writing.  The hot-key strategy is chosen once.
     """
+    from pyspark.sql import Observation
+
+    from lakehist.operators.sequence import HOT_KEY_ROWS, heaviest_key_rows
+
+    ltype = feed.schema[LOAD_COL].dataType
     loads = [r[0] for r in feed.select(LOAD_COL).distinct().orderBy(LOAD_COL).collect()]
-    done = tables.read_history(spark, sink)
-    start = 0
-    if done is not None:
-        mark = done.agg(F.max(LOAD_COL)).first()[0]
+    valid = changes.accepted_rows(feed, spec.keys, spec.change_col)
+    hot = 0 if heaviest_key_rows(valid, spec.keys) > HOT_KEY_ROWS else -1
+    history = tables.read_history(spark, sink)
+    start, marks = 0, None
+    if history is not None:
+        mark = history.agg(F.max(LOAD_COL)).first()[0]
         start = sum(1 for t in loads if mark is not None and t <= mark)
-    for i, when in enumerate(loads[start:], start=start):
-        dtype = feed.schema[LOAD_COL].dataType
+        if start < len(loads):
+            marks = history_marks(history, spec, loads[start])
+    for i in range(start, len(loads)):
+        when = loads[i]
+        next_now = loads[i + 1] if i + 1 < len(loads) else when
         if i == 0:
-            first = feed.where(F.col(LOAD_COL) == ts_lit(when, dtype))
-            tables.write_history(spark, initial_load(first, spec, when), sink)
-            continue
-        history = tables.read_history(spark, sink)
-        result = merge_feed(history, feed, spec, when, upto=ts_lit(when, dtype))
-        tables.write_history(spark, result.final(), sink)
+            step = initial_load(feed.where(F.col(LOAD_COL) == ts_lit(when, ltype)), spec, when)
+        else:
+            history = tables.read_history(spark, sink)
+            step = merge_feed(history, feed, spec, when, upto=ts_lit(when, ltype), marks=marks,
+                              hot_key_rows=hot).final()
+        obs = Observation()
+        tables.write_history(spark, step.observe(obs, *_observed_marks(step, spec, next_now)), sink)
+        marks = obs.get
     return tables.read_history(spark, sink)
 
 

@@ -65,3 +65,18 @@ CASES = {
 def test_job_matches_reference_sql(name, spark, folder, duck):
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck, sql)
+
+
+SLICED = ["history_merge_hard_delete", "drift_evolve", "history_merge_soft_delete", "feed_version_chain",
+          "collapse_redundant_versions", "history_integrity_audit", "contract_customer_as_of",
+          "attribute_change_frequency"]
+
+
+@pytest.mark.parametrize("name", SLICED)
+def test_time_sliced_scans_match_reference_sql(name, spark, folder, duck, monkeypatch):
+    """Force the hot-key path (every key split into hourly slices); results must not change."""
+    from lakehist.operators import sequence
+
+    monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 0)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), duck, sql)
