@@ -42,3 +42,7 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 def feed_as_history_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The feed restricted to the stored history's columns (the history predates new ones)."""
     return feed.select(*[c for c in history.columns if c in feed.columns])
+
+# Columns of the raw customer table: the cleaned header names of the CRM extract.
+RAW_COLUMNS = ["customer_id", "customer_code", "first_name", "last_name", "company_name", "city", "country",
+               "phone_1", "phone_2", "e_mail", "signup_date", "web_site", "credit_limit", "notes_", "notes"]

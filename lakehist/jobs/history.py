@@ -228,3 +228,12 @@ def history_backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Customer history rebuilt by replaying every load batch in order."""
     sink = tables.run_folder(spark, "history_backfill_replay") + "/staging/customer_history"
     return H.replay_batches(spark, table(spark, folder, "customer_feed"), CUSTOMER, sink)
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy history defects repaired by rebuilding each key from its stored versions and feed rows."""
+    hist = table(spark, folder, "customer_history")
+    feed = feed_as_history_columns(table(spark, folder, "customer_feed"), hist)
+    sink = tables.run_folder(spark, "history_repair") + "/staging/customer_history"
+    tables.write_history(spark, H.repair_history(hist, feed, CUSTOMER, NOW), sink)
+    return tables.read_history(spark, sink)

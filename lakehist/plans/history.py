@@ -208,6 +208,36 @@ def replay_batches(spark: SparkSession, feed: DataFrame, spec: TableSpec, sink:
     return tables.read_history(spark, sink)
 
 
+def repair_history(history: DataFrame, feed: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:
+    """Rebuild a damaged history from everything known about each key.
+
+    Every stored version becomes a state at its change time (and, when it was
+    closed by a due delete, also a tombstone at its delete time); every feed
+    row, late ones included, becomes an event as in a merge.  Merging all of
+    them into an empty history gives at most one open row per key, intervals
+    that neither invert nor overlap, missing delete times filled with the open
+    sentinel, and late rows applied in change-time order.  Keys that appear only
+    in history keep their stored versions.
+    """
+    data_cols = [c for c in history.columns if c not in VALIDITY_COLS]
+    feed_rows = feed.select(*[c for c in data_cols if c in feed.columns])
+    dtype = history.schema[spec.delete_col].dataType if spec.delete_col else None
+    stored = history
+    if spec.delete_col:
+        live = ts_lit(OPEN_END, dtype)
+        deleted = (F.col(ACTIVE_COL) == 0) & changes.due_flag(spec.delete_col, now, dtype)
+        states = history.select(*[
+            F.when(deleted | F.col(spec.delete_col).isNull(), live).otherwise(F.col(c)).alias(c)
+            if c == spec.delete_col else F.col(c) for c in data_cols])
+        tombs = history.where(deleted).select(*data_cols)
+        stored = states.unionByName(tombs)
+    else:
+        stored = history.select(*data_cols)
+    evidence = stored.unionByName(feed_rows, allowMissingColumns=True)
+    empty = history.where(F.lit(False))
+    return merge_history(empty, evidence, options(spec, now)).final()
+
+
 __all__ = [
     "initial_load", "keyless_snapshot", "merge_feed", "batch_rows", "drifted", "evolve_history",
     "write_merged", "write_initial", "replay_batches", "LoadCounts", "select_source", "OPEN_END", "FROM_COL",

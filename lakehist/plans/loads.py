@@ -122,13 +122,15 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
             _path, counts = H.write_initial(spark, built, sink)
             counts = H.LoadCounts(counts.row_count, counts.row_count, None, 0 if soft else None, None)
             return _row(spec, process, "Success", "Loaded", counts, soft)
+        leftovers = tables.leftover_snapshots(spark, sink)
+        note = f"; ignored {len(leftovers)} uncommitted snapshot(s) of a stopped run" if leftovers else ""
         result = H.merge_feed(stored, selected, spec, now)
         if result.batch.isEmpty():
-            return _row(spec, process, "Skipped", "No new changes detected")
+            return _row(spec, process, "Skipped", "No new changes detected" + note)
         _path, counts = H.write_merged(spark, result, sink)
         if soft:
             counts = dataclasses.replace(counts, hard_delete=0)
-        return _row(spec, process, "Success", "Merged", counts, soft)
+        return _row(spec, process, "Success", "Merged" + note, counts, soft)
     except Exception as exc:
         message = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
         return _row(spec, process, "Fail", message)

@@ -176,3 +176,9 @@ def write_history(spark: SparkSession, df: DataFrame, table: str, fmt: str = "pa
     path = f"{table.rstrip('/')}/snapshot-{number:08d}"
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders)."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
