@@ -234,19 +234,19 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     late = items.where(~on_time).select(*data_cols, "_time", "_kind")
     items = items.where(on_time)
 
-    prev = F.lag(F.struct(F.col("_kind").alias("k"), *[F.col(c) for c in tracked])).over(w)
+    prev = F.lag(F.struct(F.col("_kind").alias("_pk"), *[F.col(c) for c in tracked])).over(w)
     items = items.withColumn("_p", prev)
-    prev_is_state = F.coalesce(F.col("_p.k").isin(SEED, STATE), F.lit(False))
+    prev_is_state = F.coalesce(F.col("_p._pk").isin(SEED, STATE), F.lit(False))
     same = prev_is_state & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
     skip = (((F.col("_kind") == STATE) & same)
-            | ((F.col("_kind") == TOMBSTONE) & F.coalesce(F.col("_p.k").isin(TOMBSTONE, CLOSE), F.lit(True))))
+            | ((F.col("_kind") == TOMBSTONE) & F.coalesce(F.col("_p._pk").isin(TOMBSTONE, CLOSE), F.lit(True))))
     kept = items.where(~skip)
-    kept = kept.withColumn("_n", F.lead(F.struct(F.col("_kind").alias("k"), F.col("_time").alias("t"))).over(w))
+    kept = kept.withColumn("_n", F.lead(F.struct(F.col("_kind").alias("_nk"), F.col("_time").alias("_nt"))).over(w))
 
     out = kept.where(F.col("_kind").isin(SEED, STATE) | ((F.col("_kind") == STORED) & ~F.col("_copy")))
     version = F.col("_kind").isin(SEED, STATE)
     start = F.when(F.col("_kind") == STATE, F.col("_time") + interval(opts.start_offset)).otherwise(F.col(FROM_COL))
-    nk, nt = F.col("_n.k"), F.col("_n.t")
+    nk, nt = F.col("_n._nk"), F.col("_n._nt")
     end = (F.when(nk.isNull(), open_end)
            .when(nk == TOMBSTONE, F.greatest(nt, start))
            .otherwise(F.greatest(nt - interval(opts.close_gap), start)))

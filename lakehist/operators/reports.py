@@ -220,7 +220,7 @@ def latency_quantiles(feed: DataFrame, change_col: str, accuracy: int = 100_000)
         "load_date", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct(feed: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(feed: DataFrame, key: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct keys per source system and load month (HyperLogLog++)."""
     rows = feed.where(F.col(key).isNotNull())
     return rows.groupBy("__source_name", F.date_format(LOAD_COL, "yyyy-MM").alias("load_month")).agg(

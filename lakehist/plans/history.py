@@ -101,15 +101,18 @@ def batch_rows(feed: DataFrame, history: DataFrame, spec: TableSpec, now: dt.dat
     """
     got = marks if marks is not None else history_marks(history, spec, now)
     ltype = history.schema[LOAD_COL].dataType
-    mark = F.lit(got["load_mark"]).cast(ltype)
-    cond = F.coalesce(F.col(LOAD_COL) > mark, F.lit(True))
+    if got["load_mark"] is None:
+        # Empty history: every row is new.
+        cond = F.lit(True) if upto is None else F.col(LOAD_COL) <= upto
+        return feed.where(cond)
+    # Plain comparisons against literals, so Parquet gets them as pushed filters.
+    cond = F.col(LOAD_COL) > F.lit(got["load_mark"]).cast(ltype)
     if upto is not None:
         cond = cond & (F.col(LOAD_COL) <= upto)
     if spec.delete_col and now is not None:
         dtype = feed.schema[spec.delete_col].dataType
-        dmark = F.lit(got["delete_mark"]).cast(dtype)
         d = F.col(spec.delete_col)
-        cond = cond | F.coalesce((d > dmark) & (d <= ts_lit(now, dtype)), F.lit(False))
+        cond = cond | ((d > F.lit(got["delete_mark"]).cast(dtype)) & (d <= ts_lit(now, dtype)))
     return feed.where(cond)
 
 
