@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakehist.functions import columns as C
-from lakehist.jobs.common import CUSTOMER_TRACKED, NOW, table
+from lakehist.jobs.common import CUSTOMER_TRACKED, NOW, RAW_COLUMNS, table
 from lakehist.operators import changes
 from lakehist.plans import ingest
 from lakehist.sources import csv_text, tables
@@ -19,19 +19,20 @@ from lakehist.sources import csv_text, tables
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV files read permissively as all-string rows, with their file id."""
-    return ingest.raw_records(table(spark, folder, "landing_files"), keep=["file_id"])
+    return ingest.raw_records(table(spark, folder, "landing_files"), keep=["file_id"], declared=RAW_COLUMNS)
 
 
 def raw_customer_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed customer file parsed into the raw table, replacing its old contents."""
     raw = tables.run_folder(spark, "raw_customer_ingest") + "/raw/customer"
-    return ingest.raw_ingest(spark, table(spark, folder, "landing_files"), raw)
+    return ingest.raw_ingest(spark, table(spark, folder, "landing_files"), raw, declared=RAW_COLUMNS)
 
 
 def raw_to_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customer records stamped with load time and lineage, appended to the staging source."""
     target = tables.run_folder(spark, "raw_to_change_feed") + "/crm/customer_feed_raw"
-    feed = ingest.to_change_feed(table(spark, folder, "landing_files"), source="crm", entity="customer")
+    feed = ingest.to_change_feed(table(spark, folder, "landing_files"), source="crm", entity="customer",
+                                 declared=RAW_COLUMNS)
     tables.write_table(feed, target, "append")
     return spark.read.parquet(target)
 

@@ -18,29 +18,35 @@ def raw_column_names(records: DataFrame) -> list[str]:
     return [r[0] for r in heads.select("column_name").collect()]
 
 
-def raw_records(files: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Data records of every landed file as all-string columns named by the cleaned header."""
+def raw_records(files: DataFrame, keep: list[str] | None = None, declared: list[str] | None = None) -> DataFrame:
+    """Data records of every landed file as all-string columns named by the cleaned header.
+
+    The declared columns come first, whether or not any file has them; header
+    names found beyond them are appended.
+    """
     records = csv_text.parse_files(files)
-    names = columns or raw_column_names(records)
+    names = list(declared or [])
+    names += [n for n in raw_column_names(records) if n not in names]
     return csv_text.records_to_columns(records, names, keep)
 
 
-def raw_ingest(spark: SparkSession, files: DataFrame, raw_table: str, preview_view: str = "raw_preview") -> DataFrame:
+def raw_ingest(spark: SparkSession, files: DataFrame, raw_table: str, preview_view: str = "raw_preview",
+               declared: list[str] | None = None) -> DataFrame:
     """Parse every file, overwrite the raw table, preview it through SQL and return it."""
-    tables.write_table(raw_records(files), raw_table, "overwrite")
+    tables.write_table(raw_records(files, declared=declared), raw_table, "overwrite")
     raw = spark.read.parquet(raw_table)
     tables.sql_preview(spark, raw, preview_view).collect()
     return raw
 
 
-def to_change_feed(files: DataFrame, source: str, entity: str) -> DataFrame:
+def to_change_feed(files: DataFrame, source: str, entity: str, declared: list[str] | None = None) -> DataFrame:
     """Raw records with the file's landing time as load time and constant lineage.
 
     Staging consumes this: it carries the load-time and lineage columns that the
     raw table lacks.
     """
     stamps = files.select("file_id", F.col("landed_at").alias(LOAD_COL))
-    records = raw_records(files, keep=["file_id"])
+    records = raw_records(files, keep=["file_id"], declared=declared)
     return (records.join(stamps, on="file_id", how="inner")
             .withColumn(SOURCE_COL, F.lit(source)).withColumn(ENTITY_COL, F.lit(entity))
             .select(*[c for c in records.columns], LOAD_COL, SOURCE_COL, ENTITY_COL))
