@@ -132,6 +132,20 @@ REJECT_QUARANTINE_SQL = ("SELECT *, CASE WHEN customer_id IS NULL THEN 'null_key
                          "AS reason FROM customer_feed WHERE customer_id IS NULL OR updated_at IS NULL")
 
 _DUE = f"coalesce(deleted_at <= {NOW}, false)"
+
+
+def initial_load_sql(source: str, now: str = NOW) -> str:
+    """First load of the customer feed rows in ``source`` with the given now."""
+    due = f"coalesce(deleted_at <= {now}, false)"
+    return f"""
+SELECT {_list(FEED_COLS)}, updated_at AS __effective_from_date,
+  CASE WHEN {due} THEN deleted_at ELSE {OPEN} END AS __effective_to_date,
+  CASE WHEN {due} THEN 0 ELSE 1 END AS __is_active
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, __data_loaded_at DESC,
+  {due} DESC, {_desc(TRACKED)}, {_desc(FEED_COLS)}) AS rn
+  FROM {source} WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1"""
+
+
 HISTORY_INITIAL_LOAD_SQL = f"""
 SELECT {_list(FEED_COLS)}, updated_at AS __effective_from_date,
   CASE WHEN {_DUE} THEN deleted_at ELSE {OPEN} END AS __effective_to_date,
@@ -171,7 +185,7 @@ def _nulls(cols: list[str]) -> str:
 
 
 def merge_sql(hist: str, feed: str, cols: list[str], keys: list[str], tracked: list[str], delete_col: str | None,
-              offset_s: int = 0, soft: bool = False) -> str:
+              offset_s: int = 0, soft: bool = False, now: str = NOW, upto: str | None = None) -> str:
     """Reference merge: events, seeds, skip rules and version ends as plain windows.
 
     hist and feed are relations; cols are the history's data columns in order
@@ -185,11 +199,13 @@ def merge_sql(hist: str, feed: str, cols: list[str], keys: list[str], tracked: l
         ["__is_deleted", "__deleted_at"] if soft else [])
     others = [c for c in cols if c not in tracked and c not in maxed and c not in lineage]
     group = [*tracked, *others]
-    due = f"coalesce({delete_col} <= {NOW}, false)" if delete_col else "false"
+    due = f"coalesce({delete_col} <= {now}, false)" if delete_col else "false"
     batch_cond = "(m.m IS NULL OR f.__data_loaded_at > m.m)"
+    if upto:
+        batch_cond = f"({batch_cond} AND f.__data_loaded_at <= {upto})"
     if delete_col:
-        batch_cond += (f" OR (f.{delete_col} > (SELECT coalesce(max({delete_col}) FILTER (WHERE {delete_col} <= {NOW}),"
-                       f" {FLOOR}) FROM hist) AND f.{delete_col} <= {NOW})")
+        batch_cond += (f" OR (f.{delete_col} > (SELECT coalesce(max({delete_col}) FILTER (WHERE {delete_col} <= {now}),"
+                       f" {FLOOR}) FROM hist) AND f.{delete_col} <= {now})")
     non_key = [c for c in cols if c not in keys and c != "__data_loaded_at"]
     maxes = ", ".join(f"max({c}) OVER g AS {c}" for c in maxed)
     tomb_cte = ""
