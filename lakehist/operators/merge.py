@@ -32,8 +32,11 @@ from lakehist.functions.columns import (
     ACTIVE_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, TO_COL, interval, null_safe_equal, ts_lit,
 )
 from lakehist.operators import changes
-from lakehist.operators.sequence import DEFAULT_SLICE_SECONDS, slicer_for, with_neighbors
+from lakehist.operators.sequence import DEFAULT_SLICE_SECONDS, HOT_KEY_ROWS, key_profile, slicer_for, with_neighbors
 
+# A batch touching at most this many keys has them broadcast (about 16 bytes a key
+# for a bigint key), so stored rows of other keys skip the shuffle.
+BROADCAST_KEYS = 2_000_000
 # Event kinds, in their order at equal times.
 SEED, STATE, TOMBSTONE = 0, 1, 2
 # Marker values of the _change column on merged rows.
@@ -51,6 +54,7 @@ class MergeOptions:
     now: dt.datetime | None = None
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS
     hot_key_rows: int | None = None
+    broadcast_keys: int | None = None
 
 
 @dataclasses.dataclass
@@ -111,9 +115,14 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     events = states.unionByName(tombs, allowMissingColumns=True)
 
     # Events per key are at most the key's batch rows plus its seed, so the raw batch decides.
-    slicer = slicer_for(rows, keys, F.col("_time"), opts.slice_seconds, opts.hot_key_rows)
+    hot = HOT_KEY_ROWS if opts.hot_key_rows is None else opts.hot_key_rows
+    profile = key_profile(rows, keys) if hot >= 0 else None
+    slicer = slicer_for(rows, keys, F.col("_time"), opts.slice_seconds, opts.hot_key_rows, profile)
     if slicer is None:
-        merged, late = _merge_by_key(history, events, opts, columns, data_cols, tracked)
+        limit = BROADCAST_KEYS if opts.broadcast_keys is None else opts.broadcast_keys
+        few_keys = profile is not None and profile[1] <= limit
+        affected = rows.select(*keys).distinct() if few_keys else None
+        merged, late = _merge_by_key(history, events, opts, columns, data_cols, tracked, affected)
         return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
 
     # 2. seeds: the newest stored row of each affected key
@@ -190,13 +199,16 @@ STORED, CLOSE = -1, 3
 
 
 def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, columns: list[str],
-                  data_cols: list[str], tracked: list[str]) -> tuple[DataFrame, DataFrame]:
+                  data_cols: list[str], tracked: list[str], affected: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The merge as one per-key window, used when no key is hot.
 
     Closed rows never change, so they go from the scan straight to the output
     without a shuffle.  Only open rows, the newest closed row of each key (a
     map-side-combined aggregate) and the batch events are shuffled by key; the
-    last stored row of a key is its seed.
+    last stored row of a key is its seed.  When ``affected`` is given (the
+    batch's distinct keys, counted and small enough to broadcast) it is
+    broadcast and only the stored rows of those keys enter the window, so the
+    shuffle is as large as the batch, not the history.
     """
     keys = list(opts.keys)
     ctype = history.schema[opts.change_col].dataType
@@ -204,12 +216,20 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     vals = F.struct(*[F.col(c) for c in data_cols])
     is_open = F.col(ACTIVE_COL) == 1
     closed = history.where(~is_open | F.col(ACTIVE_COL).isNull())
-    newest_closed = (closed.groupBy(*keys)
+    open_rows = history.where(is_open)
+    untouched = None
+    candidates = closed
+    if affected is not None:
+        affected = F.broadcast(affected)
+        untouched = open_rows.join(affected, on=keys, how="left_anti")
+        open_rows = open_rows.join(affected, on=keys, how="left_semi")
+        candidates = closed.join(affected, on=keys, how="left_semi")
+    newest_closed = (candidates.groupBy(*keys)
                      .agg(F.max(F.struct(F.col(FROM_COL).alias("a"), F.col(ACTIVE_COL).alias("b"),
                                          F.col(LOAD_COL).alias("c"), vals.alias("d"),
                                          F.struct(*[F.col(c) for c in columns]).alias("r"))).alias("_m"))
                      .select("_m.r.*").withColumn("_copy", F.lit(True)))
-    stored = (history.where(is_open).withColumn("_copy", F.lit(False)).unionByName(newest_closed)
+    stored = (open_rows.withColumn("_copy", F.lit(False)).unionByName(newest_closed)
               .withColumns({"_phase": F.lit(0), "_kind": F.lit(STORED), "_time": F.col(FROM_COL)}))
     ev = events.withColumns({"_phase": F.lit(1), "_copy": F.lit(False)})
     items = stored.unionByName(ev, allowMissingColumns=True)
@@ -264,6 +284,9 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     out = out.select(*[exprs.get(c, F.col(c)).alias(c) for c in columns],
                      change.alias("_change"), by_tomb.alias("_by_tombstone"))
     passed = closed.select(*columns, F.lit(CLOSED_BEFORE).alias("_change"), F.lit(False).alias("_by_tombstone"))
+    if untouched is not None:
+        passed = passed.unionByName(
+            untouched.select(*columns, F.lit(PASSED).alias("_change"), F.lit(False).alias("_by_tombstone")))
     return passed.unionByName(out), late
 
 

@@ -33,12 +33,17 @@ def time_slice(time: Column, seconds: int = DEFAULT_SLICE_SECONDS) -> Column:
 
 def heaviest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
     """Rows of the largest key group, from a map-side-combined count (one small job)."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+    return key_profile(df, keys)[0]
+
+
+def key_profile(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """(rows of the largest key group, number of distinct keys), in one map-side-combined job."""
+    top = df.groupBy(*keys).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    return int(top[0] or 0), int(top[1] or 0)
 
 
 def slicer_for(df: DataFrame, keys: Sequence[str], time: Column, seconds: int | None = DEFAULT_SLICE_SECONDS,
-               hot_rows: int | None = None) -> Column | None:
+               hot_rows: int | None = None, profile: tuple[int, int] | None = None) -> Column | None:
     """Time slices for a per-key scan when some key exceeds hot_rows, else None (plain window).
 
     hot_rows defaults to HOT_KEY_ROWS; 0 always slices and a negative value
@@ -48,7 +53,8 @@ def slicer_for(df: DataFrame, keys: Sequence[str], time: Column, seconds: int |
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     if not seconds or hot_rows < 0:
         return None
-    if hot_rows > 0 and heaviest_key_rows(df, keys) <= hot_rows:
+    heaviest = profile[0] if profile is not None else (heaviest_key_rows(df, keys) if hot_rows > 0 else 0)
+    if hot_rows > 0 and heaviest <= hot_rows:
         return None
     return time_slice(time, seconds)
 

@@ -80,3 +80,14 @@ def test_time_sliced_scans_match_reference_sql(name, spark, folder, duck, monkey
     monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 0)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck, sql)
+
+
+@pytest.mark.parametrize("name", ["history_merge_hard_delete", "drift_evolve", "history_merge_soft_delete",
+                                  "history_merge", "change_counts"])
+def test_merge_without_key_broadcast_matches_reference_sql(name, spark, folder, duck, monkeypatch):
+    """Force the path that shuffles all open rows (used when a batch touches too many keys)."""
+    from lakehist.operators import merge
+
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 0)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), duck, sql)
