@@ -237,3 +237,16 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
     sink = tables.run_folder(spark, "history_repair") + "/staging/customer_history"
     tables.write_history(spark, H.repair_history(hist, feed, CUSTOMER, NOW), sink)
     return tables.read_history(spark, sink)
+
+
+def assemble_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts one hard-delete merge unions into the new history, each row tagged with its part.
+
+    part is 'passed' (open, untouched), 'closed_before' (closed before the run),
+    're_ended' (the newest stored version, possibly closed now), 'new' (a version
+    of a key with no open row before) or 'updated' (a version of a key that had one).
+    """
+    hist = table(spark, folder, "customer_history")
+    feed = feed_as_history_columns(table(spark, folder, "customer_feed"), hist)
+    result = H.merge_feed(hist, feed, CUSTOMER, NOW)
+    return result.history.select(*result.columns, F.col("_change").alias("part"))
