@@ -35,7 +35,14 @@ def test_merge_plan_has_no_python_udf_or_cartesian_product(spark, folder):
 
 
 def test_merge_shuffles_only_keys_batch_and_open_rows(spark, folder):
+    """Batch keys are broadcast; the hash shuffles are those of the batch, its keys and the window.
+
+    The key set appears under each of its three broadcasts (adaptive execution
+    runs it once); the others are the batch dedup, its tombstones, the newest
+    closed row per affected key and the window.
+    """
     hist = common.table(spark, folder, "customer_history")
     feed = common.feed_as_history_columns(common.table(spark, folder, "customer_feed"), hist)
     plan = _plan(H.merge_feed(hist, feed, common.CUSTOMER, common.NOW).final())
-    assert plan.count("Exchange") <= 6
+    assert plan.count("Exchange hashpartitioning") <= 7
+    assert "BroadcastExchange" in plan
