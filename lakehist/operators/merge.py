@@ -125,12 +125,22 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
         merged, late = _merge_by_key(history, events, opts, columns, data_cols, tracked, affected)
         return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
 
-    # 2. seeds: the newest stored row of each affected key
-    hist = history.withColumn("_rid", F.monotonically_increasing_id())
-    affected = events.select(*keys).distinct()
-    stored = hist.join(affected, on=keys, how="left_semi")
-    seed_order = F.struct(F.col(FROM_COL), F.col(ACTIVE_COL), F.col(LOAD_COL),
-                          F.struct(*[F.col(c) for c in data_cols]), F.col("_rid"))
+    # 2. seeds: the newest stored row of each affected key.  Closed rows never
+    # change, so only the newest closed row of a key (combined map-side) competes
+    # with its open rows, and closed rows are never shuffled themselves.
+    is_open = F.col(ACTIVE_COL) == 1
+    closed = history.where(~is_open | F.col(ACTIVE_COL).isNull())
+    open_rows = history.where(is_open).withColumn("_rid", F.monotonically_increasing_id())
+    affected = rows.select(*keys).distinct()
+    vals = F.struct(*[F.col(c) for c in data_cols])
+    newest_closed = (closed.groupBy(*keys)
+                     .agg(F.max(F.struct(F.col(FROM_COL).alias("a"), F.col(ACTIVE_COL).alias("b"),
+                                         F.col(LOAD_COL).alias("c"), vals.alias("d"),
+                                         F.struct(*[F.col(c) for c in columns]).alias("r"))).alias("_m"))
+                     .select("_m.r.*").withColumn("_rid", F.lit(None).cast("long")))
+    stored = (open_rows.join(affected, on=keys, how="left_semi")
+              .unionByName(newest_closed.join(affected, on=keys, how="left_semi")))
+    seed_order = F.struct(F.col(FROM_COL), F.col(ACTIVE_COL), F.col(LOAD_COL), vals, F.col("_rid"))
     seeds = (stored.groupBy(*keys)
              .agg(F.max(F.struct(seed_order.alias("o"), F.struct(*[F.col(c) for c in columns], F.col("_rid")).alias("r")))
                   .alias("_s"), F.max(ACTIVE_COL).alias("_had_active"))
@@ -186,12 +196,12 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
             opts.delete_col, F.when(F.col("_by_tombstone"), nt).otherwise(F.col(opts.delete_col)))
     versions = versions.select(*columns, "_change", "_by_tombstone")
 
-    # 6. everything else passes through
-    passed = (hist.join(open_seeds.select(*keys, "_rid"), on=[*keys, "_rid"], how="left_anti")
-              .withColumn("_change", F.when(F.col(ACTIVE_COL) == 1, F.lit(PASSED)).otherwise(F.lit(CLOSED_BEFORE)))
-              .withColumn("_by_tombstone", F.lit(False))
-              .select(*columns, "_change", "_by_tombstone"))
-    merged = passed.unionByName(versions)
+    # 6. everything else passes through: closed rows straight from the scan,
+    # open rows unless they were re-ended as seeds
+    kept_open = (open_rows.join(open_seeds.select(*keys, "_rid"), on=[*keys, "_rid"], how="left_anti")
+                 .select(*columns, F.lit(PASSED).alias("_change"), F.lit(False).alias("_by_tombstone")))
+    passed = closed.select(*columns, F.lit(CLOSED_BEFORE).alias("_change"), F.lit(False).alias("_by_tombstone"))
+    merged = passed.unionByName(kept_open).unionByName(versions)
     return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
 
 
