@@ -59,3 +59,21 @@ def test_merge_invariants(spark, first, second):
     assert all(after[r] >= n for r, n in closed_before.items())
     h3 = merged(spark, h2, to_rows(second, load2))
     assert collections.Counter(h3) == after
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(event, min_size=2, max_size=10, unique_by=lambda e: (e[0], e[2])), cut=st.floats(0.1, 0.9))
+def test_splitting_an_ordered_feed_gives_the_same_versions(spark, events, cut):
+    """Merging a feed in two time-ordered batches equals merging it at once."""
+    rows = sorted(to_rows(events, dt.datetime(2024, 2, 10)), key=lambda r: r[2])
+    i = max(1, int(len(rows) * cut))
+    first, second = rows[:i], rows[i:]
+    second = [r[:4] + (dt.datetime(2024, 2, 20),) + r[5:] for r in second]
+    at_once = merged(spark, [], rows)
+    in_two = merged(spark, merged(spark, [], first), second)
+    assert _versions(in_two) == _versions(at_once)
+
+
+def _versions(hist):
+    """Key, value, change time and validity of each version (load times differ by construction)."""
+    return sorted(((r[0], r[1], r[2], r[7], r[8], r[9]) for r in hist), key=repr)
