@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 # Validity columns and audit columns shared by every history table.
 FROM_COL = "__effective_from_date"
@@ -31,15 +31,35 @@ ONE_SECOND = dt.timedelta(seconds=1)
 
 
 def ts_lit(value: dt.datetime | str, dtype: DataType | None = None) -> Column:
-    """A timestamp literal of the column's type (timestamp without time zone by default)."""
+    """A timestamp literal of the column's type (timestamp without time zone by default).
+
+    Values without a zone are cast from text, so the session time zone never
+    shifts them; a zoned column gets the value as Python hands it over.
+    """
+    if isinstance(value, dt.datetime) and isinstance(dtype, TimestampType):
+        return F.lit(value)
     text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
     return F.lit(text).cast(dtype or TimestampNTZType())
 
 
+def value_lit(value: object, dtype: DataType) -> Column:
+    """A literal of a value collected from a column of the given type, typed like that column."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(value, dt.datetime):
+        return ts_lit(value, dtype)
+    return F.lit(value).cast(dtype)
+
+
 def interval(delta: dt.timedelta) -> Column:
     return F.lit(delta)
 
 
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp, computed without the session time zone."""
+    return F.timestamp_diff("MICROSECOND", ts_lit("1970-01-01 00:00:00"), col)
+
+
 def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair is equal, NULL matching NULL."""
     pairs = [a.eqNullSafe(b) for a, b in zip(left, right, strict=True)]

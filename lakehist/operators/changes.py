@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
     ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, NO_DELETE_MARK, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL,
-    null_safe_equal, ts_lit,
+    epoch_micros, null_safe_equal, ts_lit, value_lit,
 )
 
 
 def desc_time(col: Column) -> Column:
     """A sort key that puts later timestamps first."""
-    return F.lit(0) - F.unix_micros(col.cast("timestamp"))
+    return F.lit(0) - epoch_micros(col)
 
 
 # ---------------------------------------------------------------- marks and scans
@@ -64,8 +64,7 @@ def mark_literal(df: DataFrame, name: str = "mark") -> Column:
     Parquet scan of the feed.
     """
     value = df.select(name).first()[0]
-    dtype = df.schema[name].dataType
-    return F.lit(None).cast(dtype) if value is None else F.lit(value).cast(dtype)
+    return value_lit(value, df.schema[name].dataType)
 
 
 # ---------------------------------------------------------------- splits

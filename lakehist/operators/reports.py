@@ -213,7 +213,7 @@ def daily_summary(feed: DataFrame, key: str, change_col: str, delete_col: str) -
 
 def latency_quantiles(feed: DataFrame, change_col: str, accuracy: int = 100_000) -> DataFrame:
     """Per load day, the 50th, 90th and 99th percentile of load time minus change time, in seconds."""
-    lag = (F.unix_micros(F.col(LOAD_COL).cast("timestamp")) - F.unix_micros(F.col(change_col).cast("timestamp"))) / 1e6
+    lag = F.timestamp_diff("MICROSECOND", F.col(change_col), F.col(LOAD_COL)) / 1e6
     rows = feed.where(F.col(change_col).isNotNull()).select(F.to_date(LOAD_COL).alias("load_date"), lag.alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("load_date").agg(q.alias("q")).select(

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakehist.functions.columns import epoch_micros
+
 DEFAULT_SLICE_SECONDS = 3600
 # A key with more rows than this in one scan is split into time slices.  Below
 # it a plain window per key is cheaper (one shuffle instead of four).
@@ -27,7 +29,7 @@ HOT_KEY_ROWS = 1_000_000
 
 def time_slice(time: Column, seconds: int = DEFAULT_SLICE_SECONDS) -> Column:
     """Slice number of a timestamp; NULL times fall into the lowest slice."""
-    micros = F.unix_micros(time.cast("timestamp"))
+    micros = epoch_micros(time)
     return F.coalesce(F.floor(micros / F.lit(seconds * 1_000_000)), F.lit(-(2**62))).cast("long")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
-    ACTIVE_COL, FROM_COL, LOAD_COL, OPEN_END, TO_COL, VALIDITY_COLS, open_version, ts_lit,
+    ACTIVE_COL, FROM_COL, LOAD_COL, OPEN_END, TO_COL, VALIDITY_COLS, open_version, ts_lit, value_lit,
 )
 from lakehist.operators import changes
 from lakehist.operators.merge import MergeOptions, MergeResult, merge_history, tracked_columns
@@ -106,13 +106,13 @@ def batch_rows(feed: DataFrame, history: DataFrame, spec: TableSpec, now: dt.dat
         cond = F.lit(True) if upto is None else F.col(LOAD_COL) <= upto
         return feed.where(cond)
     # Plain comparisons against literals, so Parquet gets them as pushed filters.
-    cond = F.col(LOAD_COL) > F.lit(got["load_mark"]).cast(ltype)
+    cond = F.col(LOAD_COL) > value_lit(got["load_mark"], ltype)
     if upto is not None:
         cond = cond & (F.col(LOAD_COL) <= upto)
     if spec.delete_col and now is not None:
         dtype = feed.schema[spec.delete_col].dataType
         d = F.col(spec.delete_col)
-        cond = cond | ((d > F.lit(got["delete_mark"]).cast(dtype)) & (d <= ts_lit(now, dtype)))
+        cond = cond | ((d > value_lit(got["delete_mark"], dtype)) & (d <= ts_lit(now, dtype)))
     return feed.where(cond)
 
 

@@ -33,10 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir, for intermediate tables."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate tables: spark.checkpoint.dir, else the warehouse directory.
+
+    Both name storage every executor can reach on a cluster.
+    """
+    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -91,3 +91,16 @@ def test_merge_without_key_broadcast_matches_reference_sql(name, spark, folder,
     monkeypatch.setattr(merge, "BROADCAST_KEYS", 0)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck, sql)
+
+
+@pytest.mark.parametrize("name", ["history_merge_hard_delete", "dedup_batch", "feed_version_chain",
+                                  "contract_customer_as_of"])
+def test_jobs_do_not_depend_on_the_session_time_zone(name, spark, folder, duck):
+    """Timestamps without time zone must give the same rows under a zone with daylight saving."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        job, sql = CASES[name]
+        assert_same_rows(job(spark, folder), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

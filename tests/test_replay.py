@@ -6,6 +6,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from lakehist.functions.columns import ts_lit
 from lakehist.jobs import common
 from lakehist.jobs import reference_sql as R
 from lakehist.plans.history import replay_batches
@@ -31,7 +32,7 @@ def test_replay_matches_reference_loop(spark, folder, duck):
     loads = [r[0] for r in feed.select("__data_loaded_at").distinct().orderBy("__data_loaded_at")
              .limit(BATCHES).collect()]
     # The first load batches only, to keep the test short.
-    part = feed.where(F.col("__data_loaded_at") <= F.lit(loads[-1]))
+    part = feed.where(F.col("__data_loaded_at") <= ts_lit(loads[-1]))
     got = replay_batches(spark, part, common.CUSTOMER, tables.run_folder(spark, "replay_test") + "/h")
     rel = _duck_replay(duck, loads)
     want = collections.Counter(tuple(r[rel.columns.index(c)] for c in got.columns) for r in rel.fetchall())
