@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakehist.jobs.common import CUSTOMER_TRACKED, CUSTOMER_VALUES, table
 from lakehist.operators import reports
 from lakehist.operators.merge import version_chain
+from lakehist.sources import tables
 
 SNAPSHOT_AT = dt.datetime(2024, 2, 15, 12, 0, 0)
 COMPARE_FROM = dt.datetime(2024, 2, 1)
@@ -34,7 +35,11 @@ def contract_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.integrity_audit(table(spark, folder, "customer_history"), "customer_id")
+    """Validity problems of the stored history, written to a findings table; history is not changed."""
+    findings = reports.integrity_audit(table(spark, folder, "customer_history"), "customer_id")
+    target = tables.run_folder(spark, "history_integrity_audit") + "/audit/customer_history_findings"
+    tables.write_table(findings, target, "errorifexists")
+    return spark.read.parquet(target)
 
 
 def collapse_redundant_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +89,4 @@ def latest_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.run_status(table(spark, folder, "load_runs"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "F", "DataFrame", "SparkSession"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "F", "DataFrame", "SparkSession", "tables"}]
