@@ -64,10 +64,6 @@ def config_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def latest_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.latest_runs(table(spark, folder, "load_runs")).where(F.col("status") == "Fail")
-
-
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The full run log appended by one config-driven load: 13 columns, message and time included."""
     root = tables.run_folder(spark, "run_log")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakehist.jobs.common import CUSTOMER_TRACKED, CUSTOMER_VALUES, table
 from lakehist.operators import reports
@@ -89,4 +88,4 @@ def latest_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.run_status(table(spark, folder, "load_runs"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "F", "DataFrame", "SparkSession", "tables"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "DataFrame", "SparkSession", "tables"}]

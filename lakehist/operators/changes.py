@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
-    ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, NO_DELETE_MARK, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL,
+    ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, NO_DELETE_MARK, ONE_MINUTE, SOURCE_COL, TO_COL,
     epoch_micros, null_safe_equal, ts_lit, value_lit,
 )
 
@@ -229,6 +229,3 @@ def apply_hard_deletes(active: DataFrame, tombstones: DataFrame, keys: Sequence[
         for c in cols
     ])
 
-
-def open_end(dtype) -> Column:
-    return ts_lit(OPEN_END, dtype)

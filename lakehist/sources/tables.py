@@ -164,10 +164,6 @@ def leftover_snapshots(spark: SparkSession, table: str) -> list[str]:
     return [p for n, p, ok in snaps if not ok and n > last_ok]
 
 
-def history_exists(spark: SparkSession, table: str) -> bool:
-    return current_snapshot(spark, table) is not None
-
-
 def read_history(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
     path = current_snapshot(spark, table)
     return spark.read.format(fmt).load(path) if path else None
