@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.jobs.common import table
 from lakehist.llm.decontaminate import find_benchmark_passages
+from lakehist.llm.language import identify_language, train_languages
+from lakehist.llm.near_duplicates import group_near_duplicates
+from lakehist.llm.packing import pack_sequences
 from lakehist.llm.repeats import remove_repeats
+from lakehist.llm.token_counts import count_tokens
+
+
+def _tokenizer(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +32,29 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the words left once passages of earlier documents are cut."""
     cleaned = remove_repeats(table(spark, folder, "documents"), join_words=True)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether it exceeds the limit of one sequence."""
+    counts = count_tokens(table(spark, folder, "documents"), tokenizer or _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, one row per piece with a checksum of its ids."""
+    pieces = pack_sequences(table(spark, folder, "documents"), tokenizer or _tokenizer("byte_bpe_50k.json"), end_token=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of training to measure accuracy."""
+    documents = table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    documents = documents.withColumn("held_out", F.coalesce("held_out", F.lit(False)))
+    model = train_languages(documents.where(~F.col("held_out")))
+    found = identify_language(documents.select("doc_id", "text", "held_out"), model)
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return group_near_duplicates(table(spark, folder, "documents"), similarity=0.85)
