@@ -7,8 +7,9 @@
 3. Representatives that agree in a band share a bucket.  Each is compared with
    a few leaders of its bucket, not with all members.
 4. Pairs pass a check of their signatures, then one of their full sets.
-5. Links become components.  Members of a bucket that are still in different
-   components are then compared with each other, so that no link is lost.
+5. Links become components.  Where members of a bucket are still in different
+   components, the bucket is compared block by block, so that no link is lost.
+   A block only returns links that join two components, never all its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SIMILARITY = 0.8
 # Chance that a pair right at the threshold shares no band.
 MISS = 1e-5
 LEADERS = 3
+# Members of a bucket in one block; two blocks are compared in one task.
+BLOCK_MEMBERS = 2_048
 # Ids that are broadcast (8 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 _RULE = word_rule(WHITE_SPACE, fold_case=True)
@@ -98,15 +101,30 @@ def _profiles(documents: DataFrame, size: int, similarity: float) -> DataFrame:
     return documents.mapInArrow(profile, "doc long, n long, key_a long, key_b long, bands array<long>, sketch binary")
 
 
-def _full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """doc and its sorted distinct shingles."""
+def _full_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """doc and its sorted distinct shingles, for the documents whose ids are given."""
+    ids = stored(ids.distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, first = _shingles(words_of(batch.column("text"), _RULE), size)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["doc", "shingles"])
 
-    return documents.mapInArrow(sets, "doc long, shingles binary")
+    return stored(documents.join(ids, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary"), "sets")
+
+
+def _least_estimate(similarity: float) -> float:
+    """Share of equal minima that a linked pair has: five standard deviations below the threshold."""
+    return similarity - 5 * math.sqrt(similarity * (1 - similarity) / math.prod(_bands(similarity)))
+
+
+def _linked(a: pa.Buffer, b: pa.Buffer, similarity: float) -> bool:
+    """Whether two full shingle sets are similar enough."""
+    both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared * 10_000 >= round(similarity * 10_000) * (len(both) - shared)
 
 
 def _of_pairs(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -118,10 +136,7 @@ def _of_pairs(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
     """Pairs whose shingle sets are similar enough: first by signature, then by the full sets."""
-    hashes = math.prod(_bands(similarity))
-    # Five standard deviations of the estimate below the threshold.
-    least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / hashes)
-    ratio = round(similarity * 10_000)
+    hashes, least = math.prod(_bands(similarity)), _least_estimate(similarity)
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,21 +145,60 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, documents: DataFrame, size
 
     def equal_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)]))
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(shared * 10_000 >= ratio * (len(both) - shared))
+            kept = [_linked(a.as_buffer(), b.as_buffer(), similarity) for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     likely = stored(_of_pairs(pairs, profiles, "sketch").mapInArrow(alike, "a long, b long"), "pairs")
-    ids = stored(likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "pairs")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = stored(_full_sets(documents.join(ids, "doc", "left_semi"), size), "sets")
+    sets = _full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc")), size)
     return stored(_of_pairs(likely, sets, "shingles").mapInArrow(equal_enough, "a long, b long"), "links")
 
 
+def _likely_pairs(table: pa.Table, similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of rows in different components whose signatures agree, each in the first band that they share."""
+    component, n, block, band = (table.column(x).to_numpy() for x in ("component", "n", "block", "band"))
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
+    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    across, least = block.min() != block.max(), _least_estimate(similarity)
+    for a in range(len(table) - 1):
+        b = np.arange(a + 1, len(table))
+        fits = (component[b] != component[a]) & (np.minimum(n[b], n[a]) >= similarity * np.maximum(n[b], n[a]) - 1e-6)
+        if across:
+            fits &= block[b] != block[a]
+        b = b[fits]
+        b = b[(sketch[b] == sketch[a]).mean(axis=1) >= least]
+        b = b[~(bands[b, :band[a]] == bands[a, :band[a]]).any(axis=1)]
+        for other in b.tolist():
+            yield a, other
+
+
+def _missing_links(members: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between different components within a bucket, at most one fewer than the bucket has members.
+
+    ``members`` has bucket, size, band, doc, component, n, bands and sketch.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "size")
+
+    def with_partner(table: pa.Table) -> pa.Table:
+        found = {x for pair in _likely_pairs(table, similarity) for x in pair}
+        return table.select(["doc"]).take(pa.array(sorted(found), pa.int64()))
+
+    def links(table: pa.Table) -> pa.Table:
+        docs, sets = table.column("doc").to_pylist(), [x.as_buffer() for x in table.column("shingles")]
+        group = table.column("component").to_numpy().copy()
+        found = []
+        for a, b in _likely_pairs(table, similarity):
+            if group[a] != group[b] and _linked(sets[a], sets[b], similarity):
+                found.append((docs[a], docs[b]))
+                group[group == group[b]] = group[a]
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], names=["a", "b"])
+
+    task = ["bucket", "low", "high"]
+    sets = _full_sets(documents, members.groupBy(*task).applyInArrow(with_partner, "doc long"), size)
+    return stored(members.join(sets, "doc").groupBy(*task).applyInArrow(links, "a long, b long"), "links")
+
+
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id (least id of the document's group) and kept (true for that one document).
 
@@ -161,26 +215,22 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     leaders_only = profiles.join(classes, ["key_a", "key_b"]).where(F.col("doc") == F.col("first"))
     chosen = stored(leaders_only.select("doc", "n", "bands", "sketch").dropDuplicates(["doc"]), "representatives")
 
-    members = chosen.select(F.explode("bands").alias("bucket"), "doc")
+    members = chosen.select(F.posexplode("bands").alias("band", "bucket"), "doc")
     leaders = members.groupBy("bucket").agg(*[F.min_by("doc", F.xxhash64("doc", F.lit(k))).alias(f"leader_{k}") for k in range(LEADERS)],
                                             F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(leaders, "bucket"), "buckets")
     pairs = shared.select("doc", F.explode(F.array_distinct(F.array(*[f"leader_{k}" for k in range(LEADERS)]))).alias("leader")).where("doc <> leader")
-    tested = stored(pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
-    links = _confirmed(tested, chosen, documents, shingle, similarity)
+    pairs = pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+    links = _confirmed(pairs, chosen, documents, shingle, similarity)
     groups = connected_components(links)
 
-    # Buckets whose members are not all in one group yet: compare members of different groups.
-    labelled = stored(shared.where("size > 2").select("bucket", "doc").join(groups, F.col("doc") == F.col("node"), "left")
-                      .select("bucket", "doc", F.coalesce("component", "doc").alias("component")), "buckets")
+    # In a bucket of two the only pair is tested already.
+    labelled = stored(shared.where("size > 2").select("bucket", "size", "band", "doc").join(groups, F.col("doc") == F.col("node"), "left")
+                      .select("bucket", "size", "band", "doc", F.coalesce("component", "doc").alias("component")), "buckets")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(chosen.select("doc", "n"), "doc")
-    a, b = (open_members.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "n")]) for side in "ab")
-    close = (F.col("component_a") < F.col("component_b")) & (F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-6)
-    rest = a.join(b, "bucket").where(close).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
-    rest = stored(rest.join(tested, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = _confirmed(rest, chosen, documents, shingle, similarity)
+    undecided = stored(labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(chosen, "doc"), "buckets")
+    if not undecided.isEmpty():
+        more = _missing_links(undecided, documents, shingle, similarity)
         if not more.isEmpty():
             groups = connected_components(links.union(more))
 
