@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.jobs.common import table
+from lakehist.llm.chat import format_conversations, text_under_loss
 from lakehist.llm.decontaminate import find_benchmark_passages
+from lakehist.llm.fingerprints import compare_fingerprints, fingerprint_texts
 from lakehist.llm.language import identify_language, train_languages
 from lakehist.llm.near_duplicates import group_near_duplicates
 from lakehist.llm.packing import pack_sequences
 from lakehist.llm.repeats import remove_repeats
+from lakehist.llm.sharding import shard_documents
 from lakehist.llm.token_counts import count_tokens
+from lakehist.llm.warc import read_archives, write_archives
+from lakehist.sources.tables import run_folder
 
 
 def _tokenizer(name: str) -> str:
@@ -58,3 +63,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return group_near_duplicates(table(spark, folder, "documents"), similarity=0.85)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and report, from the output alone, what was read back and what the loss covers."""
+    found = format_conversations(turns).withColumn("learnt", text_under_loss())
+    read = F.array_join(F.transform("recovered", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select("conv_id", "n_turns", F.sha2(read, 256).alias("turns_sha256"), F.char_length("learnt").cast("long").alias("loss_chars"),
+                        F.sha2("learnt", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def version_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of ``text``, and its likeness to the versions ``edited`` and ``next``."""
+    found = fingerprint_texts(versions, ["text", "edited", "next"])
+    found = compare_fingerprints(compare_fingerprints(found, "text", "edited", "near_edited"), "text", "next", "near_next")
+    digest = lambda cells: F.lower(F.concat(F.lpad(F.hex(F.xxhash64(cells)), 16, "0"), F.lpad(F.hex(F.xxhash64(F.lit(1), cells)), 16, "0")))
+    return found.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        digest("text_cells").alias("fingerprint"), digest("edited_cells").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    found = shard_documents(table(spark, folder, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed web archives and report the records read back."""
+    target = run_folder(spark, "warc")
+    if "://" not in target and not target.startswith("file:"):
+        target = f"file://{target}"
+    records = read_archives(write_archives(table(spark, folder, "pages"), target), target)
+    return records.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))

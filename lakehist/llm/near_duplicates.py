@@ -239,3 +239,12 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     component = F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("component")).otherwise(F.col("doc"))
     return found.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component.alias("component_id"),
                         F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without those that have a near-duplicate of a smaller id in their group; all columns stay."""
+    groups = group_near_duplicates(documents, similarity, shingle, doc_id, text)
+    dropped = stored(groups.where("not kept").select(F.col(doc_id).alias("__dropped")).distinct(), "dropped")
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    return documents.join(dropped, F.col(doc_id).cast("long") == F.col("__dropped"), "left_anti")
