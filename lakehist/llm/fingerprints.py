@@ -16,12 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Paragraphs end at a line break or at the end of a sentence.
-PARAGRAPH_END = r"\\n+|(?<=[.!?])[ \\t]+"
+PARAGRAPH_END = r"[.!?\\n]\\s*"
 # A block has 4 rows of 16 cells; digests are spread over blocks of about this many.
-CELLS, PER_BLOCK, ROUNDS = 64, 24, 12
+CELLS, PER_BLOCK, ROUNDS = 64, 12, 12
 _CHECK = "(xxhash64(shiftrightunsigned({0}, 24)) & 16777215L)"
-# Whether digest x lies in cell c: row c div 16 of a block takes its own four bits of the digest.
-_IN_CELL = "(shiftrightunsigned(x, 24 + 4 * shiftright(c, 4)) & 15L) = (c & 15)"
+# Each of a block's 4 rows deals digests by four bits of their own: the masks of bits 24-27, 28-31, 32-35 and 36-39.
+_MASKS = ", ".join(f"{15 << shift}L" for shift in (24, 28, 32, 36))
+
+
+def _cells(digests: str) -> str:
+    """The cells of one block: for every mask and value the XOR of the digests that have it."""
+    return (f"flatten(transform(array({_MASKS}), mask -> transform(sequence(0L, mask, mask div 15), "
+            f"value -> aggregate({digests}, 0L, (s, x) -> if((x & mask) = value, s ^ x, s)))))")
 
 
 def paragraph_digests(text: str) -> Column:
@@ -33,7 +39,7 @@ def paragraph_digests(text: str) -> Column:
 def sketch(digests: str, blocks: str) -> Column:
     """Cells of a sketch with the given number of blocks, a power of two."""
     dealt = f"transform(sequence(0L, {blocks} - 1L), b -> filter({digests}, x -> (shiftrightunsigned(x, 40) & ({blocks} - 1L)) = b))"
-    return F.expr(f"flatten(transform({dealt}, m -> transform(sequence(0, {CELLS - 1}), c -> aggregate(m, 0L, (s, x) -> if({_IN_CELL}, s ^ x, s)))))")
+    return F.expr(f"flatten(transform({dealt}, m -> {_cells('m')}))")
 
 
 def _blocks(count: str) -> str:
@@ -42,16 +48,10 @@ def _blocks(count: str) -> str:
 
 
 def _peeled(left: str, right: str) -> Column:
-    """Digests recovered from the difference of two sketches, or null if cells are left over.
-
-    The larger sketch is folded onto the smaller: blocks that agree in their low bits add up.
-    """
-    size = f"least(size({left}), size({right}))"
-    fold = "aggregate(sequence(i, size({0}) - 1, {1}), 0L, (s, j) -> s ^ {0}[j])"
-    blocks = (f"transform(sequence(0, {size} div {CELLS} - 1), b -> transform(sequence(b * {CELLS}, b * {CELLS} + {CELLS - 1}), "
-              f"i -> {fold.format(left, size)} ^ {fold.format(right, size)}))")
+    """Digests recovered from the difference of two sketches of one size, or null if cells are left over."""
+    blocks = f"transform(sequence(0, size({left}) div {CELLS} - 1), b -> transform(sequence(b * {CELLS}, b * {CELLS} + {CELLS - 1}), i -> {left}[i] ^ {right}[i]))"
     single = f"array_distinct(filter(s.cells, v -> v <> 0L and {_CHECK.format('v')} = (v & 16777215L)))"
-    step = (f"transform(array({single}), found -> named_struct('cells', transform(s.cells, (v, c) -> aggregate(found, v, (r, x) -> if({_IN_CELL}, r ^ x, r))), "
+    step = (f"transform(array({single}), found -> named_struct('cells', zip_with(s.cells, {_cells('found')}, (p, q) -> p ^ q), "
             "'found', concat(s.found, found)))[0]")
     peel = (f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', block, 'found', cast(array() as array<bigint>)), "
             f"(s, n) -> if(exists(s.cells, v -> v <> 0L), {step}, s))")
@@ -72,16 +72,21 @@ def compare_fingerprints(df: DataFrame, left: str, right: str, name: str) -> Dat
 
     Needs the columns of :func:`fingerprint_texts`.  Likeness is 1 less the
     share of changed paragraphs among those of both texts; two empty texts are
-    alike.  Sketches that don't peel are made again with more blocks, three
+    alike.  The sketch of a much shorter text is first made again at the other's
+    size.  Sketches that don't peel are both made again with more blocks, three
     times at most; after that the digests are compared as sets.
     """
     a, b = f"`{left}_digests`", f"`{right}_digests`"
-    df = df.withColumn("__found", _peeled(f"`{left}_cells`", f"`{right}_cells`"))
+    sizes = {side: f"size(`{side}_cells`)" for side in (left, right)}
+    for side, other, digests in ((left, right, a), (right, left, b)):
+        grown = sketch(digests, f"cast({sizes[other]} div {CELLS} as bigint)")
+        df = df.withColumn(f"__{side}", F.when(F.expr(f"{sizes[side]} < {sizes[other]}"), grown).otherwise(F.col(f"{side}_cells")))
+    df = df.withColumn("__found", _peeled(f"`__{left}`", f"`__{right}`"))
     for growth in (1, 4, 16):
         blocks = f"({growth}L * {_blocks(f'(size({a}) + size({b}))')})"
         larger = F.struct(sketch(a, blocks).alias("l"), sketch(b, blocks).alias("r"))
         df = df.withColumn("__larger", F.when(F.col("__found").isNull(), larger))
         df = df.withColumn("__found", F.coalesce("__found", F.when(F.col("__larger").isNotNull(), _peeled("__larger.l", "__larger.r"))))
     exact = F.expr(f"concat(array_except({a}, {b}), array_except({b}, {a}))")
-    df = df.withColumn(f"{name}_changed", F.coalesce("__found", exact)).drop("__found", "__larger")
+    df = df.withColumn(f"{name}_changed", F.coalesce("__found", exact)).drop("__found", "__larger", f"__{left}", f"__{right}")
     return df.withColumn(name, F.expr(f"1D - size(`{name}_changed`) / greatest(size({a}) + size({b}), 1)"))
