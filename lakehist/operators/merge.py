@@ -13,6 +13,10 @@ Each remaining state, and the seed, is a version ending at the next event:
     next tombstone  its time, which is also copied into the delete column
     none            9999-12-01, still active
 
+The end of a closed seed counts as a tombstone at that instant.  A state at the
+same instant that repeats the seed's values is a repeated delivery and is
+dropped; any other state there comes before the close and ends with it.
+
 Stored rows of keys outside the batch, and older rows of affected keys, pass
 through unchanged.  The per-key ordering uses the time-sliced scan of
 ``lakehist.operators.sequence`` so a key with a large share of the batch is
@@ -149,13 +153,14 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     seeds = seeds.withColumn("_seed_time", seed_time).withColumn(
         "_seed_last", F.when(F.col(ACTIVE_COL) == 1, F.col("_seed_time"))
         .otherwise(F.greatest(F.col(TO_COL), F.col("_seed_time"))))
+    seeds = seeds.withColumn("_closed_values", F.when(F.col(ACTIVE_COL) != 1, F.struct(*tracked)))
 
     # 3. late events are earlier than the seed's last event
-    marks = seeds.select(*keys, "_seed_last", "_had_active")
+    marks = seeds.select(*keys, "_seed_last", "_had_active", "_closed_values")
     events = events.join(marks, on=keys, how="left")
     on_time = F.col("_seed_last").isNull() | (F.col("_time") >= F.col("_seed_last"))
-    late = events.where(~on_time).drop("_seed_last", "_had_active")
-    events = events.where(on_time)
+    late = events.where(~on_time).drop("_seed_last", "_had_active", "_closed_values")
+    events = events.where(on_time & ~_repeats_closed(tracked, F.col("_closed_values"))).drop("_closed_values")
 
     # 4. one ordered sequence per key: seed (or the close of a closed seed), then events
     open_seeds = seeds.where(F.col(ACTIVE_COL) == 1)
@@ -205,6 +210,12 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
     return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
 
 
+def _repeats_closed(tracked: Sequence[str], closed_values: Column) -> Column:
+    """Whether an event delivers a closed seed's values again at its closing instant."""
+    same = null_safe_equal([F.col(c) for c in tracked], [closed_values[c] for c in tracked])
+    return F.coalesce((F.col("_kind") == STATE) & closed_values.isNotNull() & (F.col("_time") == F.col("_seed_last")) & same, F.lit(False))
+
+
 STORED, CLOSE = -1, 3
 
 
@@ -256,17 +267,24 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
         "*",
         (stored_row & F.coalesce(F.lead("_phase").over(w) == 1, F.lit(False))).alias("_seed"),
         F.last(F.when(stored_row, seed_last), ignorenulls=True).over(upto).alias("_seed_last"),
+        F.last(F.when(stored_row, F.struct(F.coalesce(is_open, F.lit(False)).alias("_open"), *tracked)), ignorenulls=True)
+        .over(upto).alias("_seed_values"),
         F.coalesce(F.max(F.when(stored_row, F.col(ACTIVE_COL))).over(upto), F.lit(0)).alias("_had_active"))
     kind = (F.when(~stored_row, F.col("_kind"))
             .when(F.col("_seed") & is_open, F.lit(SEED)).when(F.col("_seed"), F.lit(CLOSE)).otherwise(F.lit(STORED)))
     items = items.withColumn("_kind", kind)
     on_time = stored_row | F.col("_seed_last").isNull() | (F.col("_time") >= F.col("_seed_last"))
     late = items.where(~on_time).select(*data_cols, "_time", "_kind")
-    items = items.where(on_time)
+    closed_values = F.when(~F.col("_seed_values._open"), F.col("_seed_values"))
+    items = items.where(on_time & ~_repeats_closed(tracked, closed_values))
+    at_close = F.coalesce((F.col("_kind") == STATE) & ~F.col("_seed_values._open") & (F.col("_time") == F.col("_seed_last")), F.lit(False))
+    items = items.withColumn("_at_close", at_close).drop("_seed_values")
 
-    prev = F.lag(F.struct(F.col("_kind").alias("_pk"), *[F.col(c) for c in tracked])).over(w)
+    prev = F.lag(F.struct(F.col("_kind").alias("_pk"), F.col("_at_close").alias("_pc"), *[F.col(c) for c in tracked])).over(w)
     items = items.withColumn("_p", prev)
-    prev_is_state = F.coalesce(F.col("_p._pk").isin(SEED, STATE), F.lit(False))
+    # The close stands between a state at the closing instant and later events.
+    shut_before = F.coalesce(F.col("_p._pc"), F.lit(False)) & ~F.col("_at_close")
+    prev_is_state = F.coalesce(F.col("_p._pk").isin(SEED, STATE), F.lit(False)) & ~shut_before
     same = prev_is_state & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
     skip = (((F.col("_kind") == STATE) & same)
             | ((F.col("_kind") == TOMBSTONE) & F.coalesce(F.col("_p._pk").isin(TOMBSTONE, CLOSE), F.lit(True))))
@@ -276,7 +294,9 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     out = kept.where(F.col("_kind").isin(SEED, STATE) | ((F.col("_kind") == STORED) & ~F.col("_copy")))
     version = F.col("_kind").isin(SEED, STATE)
     start = F.when(F.col("_kind") == STATE, F.col("_time") + interval(opts.start_offset)).otherwise(F.col(FROM_COL))
-    nk, nt = F.col("_n._nk"), F.col("_n._nt")
+    shut = F.col("_at_close") & (F.col("_n").isNull() | (F.col("_n._nt") > F.col("_time")))
+    nk = F.when(shut, F.lit(TOMBSTONE)).otherwise(F.col("_n._nk"))
+    nt = F.when(shut, F.col("_time")).otherwise(F.col("_n._nt"))
     end = (F.when(nk.isNull(), open_end)
            .when(nk == TOMBSTONE, F.greatest(nt, start))
            .otherwise(F.greatest(nt - interval(opts.close_gap), start)))
