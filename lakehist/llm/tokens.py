@@ -23,7 +23,7 @@ import numpy as np
 from lakehist.llm.words import mix
 
 CHARS = 1 << 19
-_SLOT_BITS = 20
+_SLOT_BITS = 21
 _POOL = 1 << 23
 _SPACE, _LETTER, _NUMBER, _OTHER, _END = range(5)
 _STOP = 0x110000
@@ -54,6 +54,8 @@ class TokenTable:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.letters = {b: c for c, b in _byte_letters().items()}
         with open(path, encoding="utf-8") as f:
             rules = json.load(f)
         self.special = [t["content"] for t in rules["added_tokens"]]
@@ -146,7 +148,8 @@ class TokenTable:
                 if not self.joins_space:
                     token = token[kind[a:a + n] != _SPACE]
                 texts.append(token.tobytes().decode("utf-32-le"))
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            # Merging alone is enough here: normalising and splitting are done.
+            ids = [[x.id for x in self.merges.tokenize(t.encode().decode("latin-1").translate(self.letters))] for t in texts]
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))
             begins = (self.used + np.cumsum(sizes) - sizes).astype(np.int32)
             total = int(sizes.sum())
