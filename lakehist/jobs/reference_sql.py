@@ -201,11 +201,11 @@ def merge_sql(hist: str, feed: str, cols: list[str], keys: list[str], tracked: l
     group = [*tracked, *others]
     due = f"coalesce({delete_col} <= {now}, false)" if delete_col else "false"
     batch_cond = "(m.m IS NULL OR f.__data_loaded_at > m.m)"
-    if upto:
-        batch_cond = f"({batch_cond} AND f.__data_loaded_at <= {upto})"
     if delete_col:
         batch_cond += (f" OR (f.{delete_col} > (SELECT coalesce(max({delete_col}) FILTER (WHERE {delete_col} <= {now}),"
                        f" {FLOOR}) FROM hist) AND f.{delete_col} <= {now})")
+    if upto:
+        batch_cond = f"({batch_cond}) AND f.__data_loaded_at <= {upto}"
     non_key = [c for c in cols if c not in keys and c != "__data_loaded_at"]
     maxes = ", ".join(f"max({c}) OVER g AS {c}" for c in maxed)
     tomb_cte = ""

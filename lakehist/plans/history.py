@@ -13,6 +13,7 @@ from lakehist.functions.columns import (
 )
 from lakehist.operators import changes
 from lakehist.operators.merge import MergeOptions, MergeResult, merge_history, tracked_columns
+from lakehist.operators.replay import merge_load_batches
 from lakehist.sources import tables
 from lakehist.spec import TableSpec
 
@@ -97,7 +98,7 @@ def batch_rows(feed: DataFrame, history: DataFrame, spec: TableSpec, now: dt.dat
     """Rows to merge: loaded after the load mark, or with a delete newly due.
 
     Both marks come from the stored rows and reach the scan as literals.  upto
-    bounds the load time of the incremental part, for replays.
+    bounds the load time, for replays: rows delivered later are not read.
     """
     got = marks if marks is not None else history_marks(history, spec, now)
     ltype = history.schema[LOAD_COL].dataType
@@ -107,13 +108,11 @@ def batch_rows(feed: DataFrame, history: DataFrame, spec: TableSpec, now: dt.dat
         return feed.where(cond)
     # Plain comparisons against literals, so Parquet gets them as pushed filters.
     cond = F.col(LOAD_COL) > value_lit(got["load_mark"], ltype)
-    if upto is not None:
-        cond = cond & (F.col(LOAD_COL) <= upto)
     if spec.delete_col and now is not None:
         dtype = feed.schema[spec.delete_col].dataType
         d = F.col(spec.delete_col)
         cond = cond | ((d > value_lit(got["delete_mark"], dtype)) & (d <= ts_lit(now, dtype)))
-    return feed.where(cond)
+    return feed.where(cond if upto is None else cond & (F.col(LOAD_COL) <= upto))
 
 
 def _delete_mark_expr(history: DataFrame, delete_col: str, now: dt.datetime) -> Column:
@@ -165,52 +164,55 @@ def write_initial(spark: SparkSession, df: DataFrame, sink: str) -> tuple[str, L
     return path, LoadCounts(row_count=n, new=n, updated=0, hard_delete=int(got["closed"] or 0), inactive=0)
 
 
-def _observed_marks(df: DataFrame, spec: TableSpec, next_now: dt.datetime | None) -> list[Column]:
-    aggs = [F.max(LOAD_COL).alias("load_mark")]
-    if spec.delete_col and next_now is not None:
-        aggs.append(_delete_mark_expr(df, spec.delete_col, next_now).alias("delete_mark"))
-    return aggs
-
-
-def replay_batches(spark: SparkSession, feed: DataFrame, spec: TableSpec, sink: str) -> DataFrame:
-    """Rebuild history by replaying every load batch in order.
+def replay_batches(spark: SparkSession, feed: DataFrame, spec: TableSpec, sink: str, hot_key_rows: int | None = None) -> DataFrame:
+    """Rebuild history from every load batch in order, or go on from what the sink holds.
 
     The first batch is a first load and each later batch a merge, with now
-    equal to the batch's load time; the tombstone scan covers the whole feed.
-    Each step is one Spark job: it writes the sink's next snapshot (which keeps
-    the plan short and lets a stopped replay resume) and observes the marks
-    the next step needs while writing.  The hot-key strategy is chosen once.
+    equal to the batch's load time; a step sees only rows delivered by then.
+    All batches are merged in one pass that streams each key through one task.
+    If a key has more than ``hot_key_rows`` rows, batches are merged one by one
+    instead, which spreads such a key over many tasks and gives the same rows.
     """
-    from pyspark.sql import Observation
-
     from lakehist.operators.sequence import HOT_KEY_ROWS, heaviest_key_rows
 
-    ltype = feed.schema[LOAD_COL].dataType
-    loads = [r[0] for r in feed.select(LOAD_COL).distinct().orderBy(LOAD_COL).collect()]
-    valid = changes.accepted_rows(feed, spec.keys, spec.change_col)
-    hot = 0 if heaviest_key_rows(valid, spec.keys) > HOT_KEY_ROWS else -1
     history = tables.read_history(spark, sink)
-    start, marks = 0, None
-    if history is not None:
-        mark = history.agg(F.max(LOAD_COL)).first()[0]
-        start = sum(1 for t in loads if mark is not None and t <= mark)
-        if start < len(loads):
-            marks = history_marks(history, spec, loads[start])
-    for i in range(start, len(loads)):
-        when = loads[i]
-        next_now = loads[i + 1] if i + 1 < len(loads) else when
-        if i == 0:
-            step = initial_load(feed.where(F.col(LOAD_COL) == ts_lit(when, ltype)), spec, when)
-        else:
-            history = tables.read_history(spark, sink)
-            step = merge_feed(history, feed, spec, when, upto=ts_lit(when, ltype), marks=marks,
-                              hot_key_rows=hot).final()
-        obs = Observation()
-        tables.write_history(spark, step.observe(obs, *_observed_marks(step, spec, next_now)), sink)
-        marks = obs.get
+    mark = None if history is None else history.agg(F.max(LOAD_COL)).first()[0]
+    rows = feed if mark is None else feed.where(F.col(LOAD_COL) > value_lit(mark, feed.schema[LOAD_COL].dataType))
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    hot = heaviest_key_rows(changes.accepted_rows(rows, spec.keys, spec.change_col), spec.keys) > limit
+    merge_batches(spark, rows, feed, spec, sink, one_by_one=hot)
     return tables.read_history(spark, sink)
 
 
+def merge_batches(spark: SparkSession, rows: DataFrame, feed: DataFrame, spec: TableSpec, sink: str, one_by_one: bool = False) -> None:
+    """Merge the load batches in ``rows`` into the sink, in order.
+
+    ``feed`` gives the rows of earlier batches, whose deletes may fall due now.
+    Batches at or before the sink's load mark were merged already and are skipped.
+    """
+    ltype = feed.schema[LOAD_COL].dataType
+    loads = [r[0] for r in rows.select(LOAD_COL).where(F.col(LOAD_COL).isNotNull()).distinct().orderBy(LOAD_COL).collect()]
+    history = tables.read_history(spark, sink)
+    if history is None:
+        if not loads:
+            return
+        first = initial_load(rows.where(F.col(LOAD_COL) == value_lit(loads[0], ltype)), spec, loads[0])
+        tables.write_history(spark, first, sink)
+        history, done = tables.read_history(spark, sink), loads[0]
+    else:
+        done = history.agg(F.max(LOAD_COL)).first()[0]
+    loads = [x for x in loads if done is None or x > done]
+    if one_by_one:
+        for when in loads:
+            step = merge_feed(tables.read_history(spark, sink), feed, spec, when, upto=value_lit(when, ltype), hot_key_rows=0)
+            tables.write_history(spark, step.final(), sink)
+    elif loads:
+        start = value_lit(loads[0], ltype)
+        earlier = feed.where(F.col(LOAD_COL) < start)
+        merged = merge_load_batches(history, rows.where(F.col(LOAD_COL) >= start), options(spec, None), loads, earlier)
+        tables.write_history(spark, merged, sink)
+
+
 def repair_history(history: DataFrame, feed: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:
     """Rebuild a damaged history from everything known about each key.
 

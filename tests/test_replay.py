@@ -1,4 +1,4 @@
-"""The batch replay against a replay loop of the reference SQL, over the first load batches."""
+"""The batch replay against a replay loop of the reference SQL over all load batches, and against merging batches one by one."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from lakehist.jobs import reference_sql as R
 from lakehist.plans.history import replay_batches
 from lakehist.sources import tables
 
-BATCHES = 20
+ONE_BY_ONE = 5
 
 
 def _duck_replay(con, loads):
@@ -27,13 +27,30 @@ def _duck_replay(con, loads):
     return con.sql("SELECT * FROM h")
 
 
+def _rows(df):
+    return collections.Counter(tuple(r) for r in df.collect())
+
+
+def _loads(feed):
+    return [r[0] for r in feed.select("__data_loaded_at").distinct().orderBy("__data_loaded_at").collect()]
+
+
 def test_replay_matches_reference_loop(spark, folder, duck):
     feed = common.table(spark, folder, "customer_feed")
-    loads = [r[0] for r in feed.select("__data_loaded_at").distinct().orderBy("__data_loaded_at")
-             .limit(BATCHES).collect()]
-    # The first load batches only, to keep the test short.
-    part = feed.where(F.col("__data_loaded_at") <= ts_lit(loads[-1]))
-    got = replay_batches(spark, part, common.CUSTOMER, tables.run_folder(spark, "replay_test") + "/h")
-    rel = _duck_replay(duck, loads)
+    got = replay_batches(spark, feed, common.CUSTOMER, tables.run_folder(spark, "replay_test") + "/h")
+    rel = _duck_replay(duck, _loads(feed))
     want = collections.Counter(tuple(r[rel.columns.index(c)] for c in got.columns) for r in rel.fetchall())
-    assert collections.Counter(tuple(r) for r in got.collect()) == want
+    assert _rows(got) == want
+
+
+def test_hot_keys_and_a_restart_give_the_same_history(spark, folder):
+    feed = common.table(spark, folder, "customer_feed")
+    loads = _loads(feed)[:ONE_BY_ONE]
+    # Merging one by one takes seconds a batch, so this compares the first batches only.
+    part = feed.where(F.col("__data_loaded_at") <= ts_lit(loads[-1]))
+    run = tables.run_folder(spark, "replay_paths")
+    at_once = replay_batches(spark, part, common.CUSTOMER, f"{run}/at_once")
+    one_by_one = replay_batches(spark, part, common.CUSTOMER, f"{run}/one_by_one", hot_key_rows=0)
+    replay_batches(spark, part.where(F.col("__data_loaded_at") <= ts_lit(loads[2])), common.CUSTOMER, f"{run}/restarted")
+    restarted = replay_batches(spark, part, common.CUSTOMER, f"{run}/restarted")
+    assert _rows(at_once) == _rows(one_by_one) == _rows(restarted)
