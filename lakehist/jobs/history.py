@@ -48,12 +48,17 @@ def dedup_soft_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.dedup_batch(table(spark, folder, "contract_feed"), None, soft_delete=True)
 
 
-def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows with no key or change time, written to a quarantine table and returned."""
+def reject_quarantine(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
+    """Rows with no key or change time, quarantined, counted in the log and returned; the others are merged."""
     rejected = changes.reject_rows(table(spark, folder, "customer_feed"), ["customer_id"], "updated_at")
     target = tables.run_folder(spark, "reject_quarantine") + "/quarantine/customer_feed"
     tables.write_table(rejected, target, "errorifexists")
-    return spark.read.parquet(target)
+    quarantined = spark.read.parquet(target)
+    monitor = monitor or tables.run_folder(spark, "reject_quarantine") + "/monitor"
+    loads.log_rejects(quarantined.select("reason"), CUSTOMER, monitor)
+    accepted = changes.accepted_rows(table(spark, folder, "customer_feed"), ["customer_id"], "updated_at")
+    _merge_customer(spark, folder, CUSTOMER, "reject_quarantine", monitor, accepted)
+    return quarantined
 
 
 def feed_version_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,30 +123,30 @@ def keyless_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     spec = dataclasses.replace(CONTRACT, keys=(), columns=None, sink_table="contract_snapshot")
     sink = tables.run_folder(spark, "keyless_snapshot_load") + "/staging/contract_snapshot"
     source = table(spark, folder, "contract_feed")
-    for _run in range(2):
-        tables.write_table(H.keyless_snapshot(source, spec), sink, "overwrite")
+    tables.write_table(H.keyless_snapshot(source, spec), sink, "overwrite")
     return spark.read.parquet(sink)
 
 
-def _merge_customer(spark: SparkSession, folder: str, spec, name: str) -> DataFrame:
+def _merge_customer(spark: SparkSession, folder: str, spec, name: str, monitor: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     hist = table(spark, folder, "customer_history")
-    feed = feed_as_history_columns(table(spark, folder, "customer_feed"), hist)
+    feed = feed_as_history_columns(table(spark, folder, "customer_feed") if feed is None else feed, hist)
     if spec.delete_col is None:
         hist = hist.drop("deleted_at")
         feed = feed.drop("deleted_at")
-    result = H.merge_feed(hist, feed, spec, NOW)
-    sink = tables.run_folder(spark, name) + "/staging/customer_history"
-    H.write_merged(spark, result, sink)
+    root = tables.run_folder(spark, name)
+    sink = root + "/staging/customer_history"
+    loads.merge_and_log(spark, hist, feed, spec, NOW, sink, monitor or root + "/monitor")
     return tables.read_history(spark, sink)
 
 
-def history_merge(spark: SparkSession, folder: str) -> DataFrame:
+def history_merge(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
     """Merge without deletes: the delete column is left out of input and output."""
-    return _merge_customer(spark, folder, dataclasses.replace(CUSTOMER, delete_col=None), "history_merge")
+    return _merge_customer(spark, folder, dataclasses.replace(CUSTOMER, delete_col=None), "history_merge", monitor)
 
 
-def history_merge_hard_delete(spark: SparkSession, folder: str) -> DataFrame:
-    return _merge_customer(spark, folder, CUSTOMER, "history_merge_hard_delete")
+def history_merge_hard_delete(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
+    """Merge with hard deletes; the run and its left-out rows are logged in the monitoring folder."""
+    return _merge_customer(spark, folder, CUSTOMER, "history_merge_hard_delete", monitor)
 
 
 def _contract_merge(spark: SparkSession, folder: str, spec, name: str) -> DataFrame:
@@ -196,19 +201,20 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     return result.history.agg(*merge_counts(result.history))
 
 
-def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
+def rerun_idempotent_load(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
     """The hard-delete merge run twice over the same inputs; the second run changes nothing."""
     hist = table(spark, folder, "customer_history")
     feed = feed_as_history_columns(table(spark, folder, "customer_feed"), hist)
-    sink = tables.run_folder(spark, "rerun_idempotent_load") + "/staging/customer_history"
-    H.write_merged(spark, H.merge_feed(hist, feed, CUSTOMER, NOW), sink)
-    _path, second = H.write_merged(spark, H.merge_feed(tables.read_history(spark, sink), feed, CUSTOMER, NOW), sink)
+    root = tables.run_folder(spark, "rerun_idempotent_load")
+    sink, monitor = root + "/staging/customer_history", monitor or root + "/monitor"
+    loads.merge_and_log(spark, hist, feed, CUSTOMER, NOW, sink, monitor)
+    second = loads.merge_and_log(spark, tables.read_history(spark, sink), feed, CUSTOMER, NOW, sink, monitor)
     if second.new or second.updated:
         raise RuntimeError(f"the second run changed history: {second}")
     return tables.read_history(spark, sink)
 
 
-def single_table_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def single_table_incremental_load(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
     """The contract history loaded end to end twice: a first load, then an incremental run."""
     feed = table(spark, folder, "contract_feed")
     cutoff = C.ts_lit(CONTRACT_CUTOFF, feed.schema[C.LOAD_COL].dataType)
@@ -218,6 +224,7 @@ def single_table_incremental_load(spark: SparkSession, folder: str) -> DataFrame
     for source in (early, feed):
         catalog = loads.Catalog(sources=lambda _s, _t, src=source: src, sink_root=root)
         log.append(loads.load_table(spark, CONTRACT, catalog, NOW))
+    loads.append_log(spark, log, monitor or root + "/monitor")
     failed = [r for r in log if r["status"] == "Fail"]
     if failed:
         raise RuntimeError(failed[0]["status_message"])

@@ -145,6 +145,34 @@ def distinct_config(config: DataFrame) -> list[dict]:
     return list(seen.values())
 
 
+def append_log(spark: SparkSession, rows: list[dict], monitor: str) -> None:
+    """Append run-log rows to the log in the monitoring folder."""
+    log = spark.createDataFrame([tuple(r[c] for c in LOG_COLUMNS) for r in rows], LOG_SCHEMA)
+    log.write.mode("append").parquet(f"{monitor}/staging_log")
+
+
+def merge_and_log(spark: SparkSession, history: DataFrame, source: DataFrame, spec: TableSpec, now: dt.datetime | None,
+                  sink: str, monitor: str) -> H.LoadCounts:
+    """Merge a source into history, write it, and log the run.
+
+    The monitoring folder gets a run-log row, and in ``merge_rejects`` the
+    number of rejected and late rows by reason.
+    """
+    result = H.merge_feed(history, source, spec, now)
+    _path, counts = H.write_merged(spark, result, sink)
+    append_log(spark, [_row(spec, "SCD", "Success", "Merged", counts)], monitor)
+    reasons = result.rejected.select("reason").union(result.late.select(F.lit("late")))
+    log_rejects(reasons, spec, monitor)
+    return counts
+
+
+def log_rejects(reasons: DataFrame, spec: TableSpec, monitor: str) -> None:
+    """Append the number of left-out rows by reason, from a table with one ``reason`` per row."""
+    counted = reasons.groupBy("reason").agg(F.count("*").alias("n_rows"))
+    (counted.select(F.lit(spec.sink_schema).alias("sink_schema"), F.lit(spec.sink_table).alias("sink_table"), "reason", "n_rows",
+                    F.localtimestamp().alias("log_date")).write.mode("append").parquet(f"{monitor}/merge_rejects"))
+
+
 def run_config(spark: SparkSession, config: DataFrame, catalog: Catalog, now: dt.datetime | None,
                soft_delete: bool = False, log_path: str | None = None) -> DataFrame:
     """Load every distinct config row once and return (and append) their run-log rows."""

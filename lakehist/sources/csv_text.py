@@ -91,11 +91,12 @@ def clean_header_name(name: Column) -> Column:
     return F.translate(F.lower(name), " -", "__")
 
 
-def records_to_columns(records: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+def records_to_columns(records: DataFrame, columns: list[str], keep: list[str] | None = None, rest: str | None = None) -> DataFrame:
     """Data records as all-string columns named by their file's cleaned header.
 
     A name missing from a file's header is NULL; missing fields are NULL and
-    fields beyond the header are dropped.
+    fields beyond the header are dropped.  With ``rest``, a map column of that
+    name holds the fields whose header names are not in ``columns``.
     """
     data = records.where(F.col("record_no") > 0)
     cleaned = F.transform("header", clean_header_name)
@@ -104,6 +105,10 @@ def records_to_columns(records: DataFrame, columns: list[str], keep: list[str] |
     for name in columns:
         pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
         cols.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).cast("string").alias(name))
+    if rest:
+        others = F.array_except("_names", F.array(*[F.lit(c) for c in columns]).cast("array<string>"))
+        values = F.transform(others, lambda name: F.try_element_at(F.col("fields"), F.array_position(F.col("_names"), name).cast("int")))
+        cols.append(F.map_from_arrays(others, values).alias(rest))
     return data.select(*cols, *(keep or []))
 
 
