@@ -13,9 +13,12 @@ occurrences.  A run that also starts in a document with a smaller id is
 removed there.
 
 Copies of a segment within one slice of the input are settled before the
-shuffle: all but the one of the least document id are repeats already.  A
-passage that a third of all documents share thus reaches its shard once per
-slice.
+shuffle: all but the one of the least document id are repeats already.  The
+inside of a passage that a third of all documents share thus reaches its shard
+once per slice.  At the passage's edges each segment also holds words of its
+own document, and all of them have the same anchor.  Anchors are therefore
+counted first; where one has too many segments for a shard, each run travels
+alone, to the shard of its own hash, and copies are settled run by run.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lakehist.llm.fm_index import FMIndex
 from lakehist.llm.storage import stored
-from lakehist.llm.words import WHITE_SPACE, cut_ranges, join_kept, mix, runs, slices, window_hashes, word_rule, words_of
+from lakehist.llm.words import WHITE_SPACE, Words, cut_ranges, join_kept, mix, runs, slices, window_hashes, word_rule, words_of
 
 WINDOW = 13
 ANCHOR = 4
@@ -39,7 +42,9 @@ SHARD_TEXT_BYTES = 5_000_000
 BROADCAST_SPANS = 1_000_000
 _RULE = word_rule(WHITE_SPACE, fold_case=False)
 _LAST = np.iinfo(np.int64).max
-_SEGMENTS = "shard int, words binary, lengths binary, docs binary, texts binary, begins binary, anchors binary, settled boolean"
+_PIECES = "shard int, kind int, words binary, lengths binary, docs binary, texts binary, begins binary, keys binary"
+# Kinds of pieces: segments to search, ranges known to repeat, and single runs to compare by their hash.
+_SEGMENT, _SETTLED, _RUN = range(3)
 _SPANS = "doc long, text_hash long, begin long, end long"
 
 
@@ -59,11 +64,25 @@ def _blobs(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _segments(batch: pa.RecordBatch, window: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Cut the documents of a slice into segments of runs with one anchor, grouped by shard."""
-    words = words_of(batch.column("text"), _RULE)
+def _repeated_keys(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which entries have an equal key in a document with a smaller id."""
+    order = np.lexsort((docs, keys))
+    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[:len(order)]
+    leader = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = docs[order] != docs[order][leader]
+    return repeated
+
+
+def _places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges [begin, begin + size), one range after another."""
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
+
+
+def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments: neighbouring runs that share their anchor, as the range of their first words, and its hash."""
     if len(words.hashes) < window:
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     document = words.document()
     count = len(document) - window + 1
     whole = document[:count] == document[window - 1:]
@@ -72,36 +91,85 @@ def _segments(batch: pa.RecordBatch, window: int, shards: int) -> Iterator[pa.Re
     packed = (grams >> np.uint64(24)).astype(np.int64) << 23 | np.arange(len(grams))
     least = _least_in_window(packed, window - ANCHOR + 1)[:count]
     begin, end = runs(whole, least)
+    return begin, end, mix((least[begin] >> 23).astype(np.uint64))
+
+
+def _crowded_anchors(documents: DataFrame, window: int, most: int) -> np.ndarray:
+    """Hashes of the anchors that more than ``most`` segments share."""
+
+    def often(anchors: list[np.ndarray]) -> pa.RecordBatch:
+        anchor, count = np.unique(np.concatenate(anchors), return_counts=True)
+        # Rarer ones are left out: that misses up to three segments in a million.
+        kept = count > 3
+        return pa.RecordBatch.from_arrays([pa.array(anchor[kept].view(np.int64)), pa.array(count[kept])], names=["anchor", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
+        for batch in slices(batches, "text"):
+            held.append(_anchored(words_of(batch.column("text"), _RULE), window)[2])
+            if sum(map(len, held)) >= 1_000_000:
+                yield often(held)
+                held = held[:1]
+        yield often(held)
+
+    counted = documents.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") > most).select("anchor").toArrow().column("anchor").to_numpy().view(np.uint64)
+
+
+def _sent(kind: int, shard: np.ndarray, docs: np.ndarray, texts: np.ndarray, begin: np.ndarray, length: np.ndarray,
+          keys: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Pieces in order of their shard as one row a shard; ``sizes`` says how many of ``words`` go with each."""
+    first = np.append(np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])[:len(shard)]), len(shard))
+    keyed = first if len(keys) else np.zeros_like(first)
+    return pa.RecordBatch.from_arrays([
+        pa.array(shard[first[:-1]].astype(np.int32)), pa.array(np.full(len(first) - 1, kind, np.int32)),
+        _blobs(words, np.concatenate([[0], np.cumsum(sizes)])[first]), _blobs(length.astype(np.uint32), first), _blobs(docs, first),
+        _blobs(texts, first), _blobs(begin.astype(np.uint32), first), _blobs(keys, keyed),
+    ], names=["shard", "kind", "words", "lengths", "docs", "texts", "begins", "keys"])
+
+
+def _pieces(batch: pa.RecordBatch, window: int, shards: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut the documents of a slice into segments of runs with one anchor, or single runs where the anchor is crowded."""
+    words = words_of(batch.column("text"), _RULE)
+    begin, end, anchor = _anchored(words, window)
     if not len(begin):
         return
-    anchor = mix((least[begin] >> 23).astype(np.uint64))
-    of = document[begin]
-    docs = batch.column("doc").fill_null(_LAST).to_numpy(zero_copy_only=False)[of]
-    texts = batch.column("text_hash").to_numpy(zero_copy_only=False)[of]
+    row = words.document()[begin]
+    row_docs = batch.column("doc").fill_null(_LAST).to_numpy(zero_copy_only=False)
+    row_texts = batch.column("text_hash").to_numpy(zero_copy_only=False)
     held = window_hashes(words.hashes, window)
-    content = mix(held[begin] + mix(held[end - 1] + (end - begin).astype(np.uint64)))
+    no_keys, no_words = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+
+    def sent(kind: int, target: np.ndarray, row: np.ndarray, begin: np.ndarray, length: np.ndarray, keys: np.ndarray, with_words: bool = False) -> pa.RecordBatch:
+        shard = target % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")
+        row, begin, length = row[order], begin[order], length[order]
+        moved = (words.hashes[_places(begin, length)] >> np.uint64(32)).astype(np.uint32) if with_words else no_words
+        return _sent(kind, shard[order], row_docs[row], row_texts[row], begin - words.first[row], length,
+                     keys[order] if len(keys) else keys, moved, length if with_words else np.zeros_like(length))
+
     # Of equal segments in this slice only those of the least document travel on.
-    order = np.lexsort((docs, content))
-    new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
-    leader = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    settled = np.zeros(len(order), bool)
-    settled[order] = docs[order] != docs[order][leader]
-    shard = np.where(settled, mix(docs.astype(np.uint64)), anchor) % np.uint64(shards)
-    group = shard.astype(np.int64) * 2 + settled
-    order = np.argsort(group, kind="stable")
-    group, begin, end, settled = group[order], begin[order], end[order], settled[order]
-    lengths = np.where(settled, 0, end - begin + window - 1)
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(begin, lengths)
-    first = np.append(np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])), len(group))
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    start = (begin - words.first[of[order]]).astype(np.uint32)
-    yield pa.RecordBatch.from_arrays([
-        pa.array((group[first[:-1]] >> 1).astype(np.int32)),
-        _blobs((words.hashes[place] >> np.uint64(32)).astype(np.uint32), ends[first]),
-        _blobs((end - begin + window - 1).astype(np.uint32), first), _blobs(docs[order], first),
-        _blobs(texts[order], first), _blobs(start, first), _blobs((anchor[order] >> np.uint64(32)).astype(np.uint32), first),
-        pa.array(settled[first[:-1]]),
-    ], names=["shard", "words", "lengths", "docs", "texts", "begins", "anchors", "settled"])
+    settled = _repeated_keys(mix(held[begin] + mix(held[end - 1] + (end - begin).astype(np.uint64))), row_docs[row])
+    single = ~settled & np.isin(anchor, crowded)
+    whole = ~settled & ~single
+    length = end - begin + window - 1
+    yield sent(_SEGMENT, anchor[whole], row[whole], begin[whole], length[whole], (anchor[whole] >> np.uint64(32)).astype(np.uint32), with_words=True)
+    yield sent(_SETTLED, mix(row_docs[row[settled]].astype(np.uint64)), row[settled], begin[settled], length[settled], no_keys)
+    if not single.any():
+        return
+    size = (end - begin)[single]
+    place, segment = _places(begin[single], size), np.repeat(np.flatnonzero(single), size)
+    again = _repeated_keys(held[place], row_docs[row[segment]])
+    a, b = runs(again, segment)
+    yield sent(_SETTLED, mix(row_docs[row[segment[a]]].astype(np.uint64)), row[segment[a]], place[a], b - a + window - 1, no_keys)
+    # Equal runs that overlap or touch in one document travel as one piece.
+    place, at = place[~again], row[segment[~again]]
+    order = np.lexsort((place, held[place]))
+    place, at = place[order], at[order]
+    new = np.concatenate([[True], (held[place[1:]] != held[place[:-1]]) | (at[1:] != at[:-1]) | (np.diff(place) > window)])[:len(place)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(place)) - 1
+    yield sent(_RUN, mix(held[place[first]]), at[first], place[first], place[last] - place[first] + window, held[place[first]])
 
 
 def _values(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -111,7 +179,7 @@ def _values(table: pa.Table, column: str, kind: type) -> np.ndarray:
 def _repeated(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     """Repeated word ranges among the segments of one shard."""
     lengths, docs, texts, begins, anchors = (_values(table, name, kind) for name, kind in (
-        ("lengths", np.uint32), ("docs", np.int64), ("texts", np.int64), ("begins", np.uint32), ("anchors", np.uint32)))
+        ("lengths", np.uint32), ("docs", np.int64), ("texts", np.int64), ("begins", np.uint32), ("keys", np.uint32)))
     lengths, begins = lengths.astype(np.int64), begins.astype(np.int64)
     first = np.cumsum(lengths) - lengths
     # Runs with different anchors can't be equal: what is alone with its anchor repeats nowhere.
@@ -137,24 +205,34 @@ def _repeated(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     return docs[row], texts[row], begin + offset, end + offset + window - 1
 
 
-def _spans(documents: DataFrame, window: int) -> DataFrame:
-    """Word ranges to remove: doc, text_hash, begin, end; ranges may overlap."""
+def _all_pieces(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The pieces of all documents, each with the shard where it meets its equals."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_TEXT_BYTES + 1
+    shards = size // shard_bytes + 1
+    # The segments of one anchor may hold a tenth as many words as a shard has bytes of text.
+    crowded = _crowded_anchors(documents, window, shard_bytes // (10 * (2 * window - ANCHOR))) if shards > 1 else np.zeros(0, np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield from _segments(batch, window, shards)
+            yield from _pieces(batch, window, shards, crowded)
+
+    return documents.mapInArrow(cut, _PIECES)
+
+
+def _spans(documents: DataFrame, window: int, shard_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
+    """Word ranges to remove: doc, text_hash, begin, end; ranges may overlap."""
 
     def settle(table: pa.Table) -> pa.Table:
-        done = table.filter(table.column("settled"))
-        begins = _values(done, "begins", np.uint32).astype(np.int64)
-        parts = [(_values(done, "docs", np.int64), _values(done, "texts", np.int64), begins, begins + _values(done, "lengths", np.uint32))]
-        if len(done) < len(table):
-            parts.append(_repeated(table.filter(pa.compute.invert(table.column("settled"))), window))
+        segments, *others = (table.filter(pa.compute.equal(table.column("kind"), kind)) for kind in (_SEGMENT, _SETTLED, _RUN))
+        parts = [_repeated(segments, window)] if len(segments) else []
+        for other in others:
+            begins = _values(other, "begins", np.uint32).astype(np.int64)
+            docs, keys = _values(other, "docs", np.int64), _values(other, "keys", np.uint64)
+            found = _repeated_keys(keys, docs) if len(keys) else np.ones(len(docs), bool)
+            parts.append(tuple(x[found] for x in (docs, _values(other, "texts", np.int64), begins, begins + _values(other, "lengths", np.uint32))))
         return pa.table([pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts)], names=["doc", "text_hash", "begin", "end"])
 
-    return documents.mapInArrow(cut, _SEGMENTS).groupBy("shard").applyInArrow(settle, _SPANS)
+    return _all_pieces(documents, window, shard_bytes).groupBy("shard").applyInArrow(settle, _SPANS)
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text", join_words: bool = False) -> DataFrame:

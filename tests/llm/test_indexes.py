@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakehist.llm import repeats
 from lakehist.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
 from lakehist.llm.fm_index import FMIndex, suffix_array
 from lakehist.llm.repeats import remove_repeats
@@ -56,6 +57,28 @@ def test_texts_without_repeats_stay_as_they_are(documents, rows):
         assert r.n_removed or (r.doc_id, r.text) in texts
 
 
+def _cut_words(spans):
+    """The words to cut of each document and text."""
+    cut = collections.defaultdict(set)
+    for r in spans.collect():
+        cut[r.doc, r.text_hash].update(range(r.begin, r.end))
+    return cut
+
+
+def test_edges_of_a_common_passage_spread_over_shards(spark, documents):
+    keyed = lambda df: df.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash"), "text")
+    # Made-up documents: one passage of 40 words between 10 and 10 words of their own.
+    passage = " ".join(f"common{i}" for i in range(40))
+    own = lambda side: " ".join(f"{{0}}{side}{i}" for i in range(10))
+    many = keyed(spark.createDataFrame([(n, f"{own('a')} {passage} {own('b')}".format(n)) for n in range(3_000)], "doc_id long, text string"))
+    load = [r.n for r in repeats._all_pieces(many, 13, 30_000).groupBy("shard").agg((F.sum(F.octet_length("docs")) / 8).alias("n")).collect()]
+    assert max(load) < 2 * sum(load) / len(load)
+    cut = _cut_words(repeats._spans(many, 13, 30_000))
+    assert len(cut) == 2_999 and all(doc and words == set(range(10, 50)) for (doc, _), words in cut.items())
+    # With hardly any room in a shard nearly all runs travel alone; the result stays the same.
+    assert _cut_words(repeats._spans(keyed(documents), 5, 50)) == _cut_words(repeats._spans(keyed(documents), 5))
+
+
 def test_benchmark_passages(spark, documents, rows, nothing):
     long = next(t for _, t, *_ in rows if t and len(t.split()) > 100)
     items = [(1, " ".join(long.split()[20:45]).upper()), (2, "Two words"), (3, None), (4, "..."), (None, "字 é"), (2, "Two words")]
