@@ -87,8 +87,9 @@ def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     count = len(document) - window + 1
     whole = document[:count] == document[window - 1:]
     grams = window_hashes(words.hashes, ANCHOR)
-    # The least hash, and among equals the first place, in one number.
-    packed = (grams >> np.uint64(24)).astype(np.int64) << 23 | np.arange(len(grams))
+    # The least hash, and among equals the first place, in one number.  Places start again
+    # at 0 after 2**23 words: they only need to differ between neighbours.
+    packed = (grams >> np.uint64(24)).astype(np.int64) << 23 | np.arange(len(grams)) & (1 << 23) - 1
     least = _least_in_window(packed, window - ANCHOR + 1)[:count]
     begin, end = runs(whole, least)
     return begin, end, mix((least[begin] >> 23).astype(np.uint64))

@@ -13,6 +13,7 @@ from lakehist.llm import repeats
 from lakehist.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
 from lakehist.llm.fm_index import FMIndex, suffix_array
 from lakehist.llm.repeats import remove_repeats
+from lakehist.llm.words import Words
 
 
 @pytest.mark.parametrize("length,symbols", [(1, 2), (60, 3), (900, 5), (900, 200)])
@@ -79,6 +80,17 @@ def test_edges_of_a_common_passage_spread_over_shards(spark, documents):
     assert _cut_words(repeats._spans(keyed(documents), 5, 50)) == _cut_words(repeats._spans(keyed(documents), 5))
 
 
+def test_passages_far_into_a_long_document_keep_their_anchors():
+    hashes = np.random.default_rng(3).integers(0, 2**63, (1 << 23) + 3_000, dtype=np.uint64)
+    begin, end, anchor = repeats._anchored(Words(hashes, hashes, hashes, np.array([0, len(hashes)])), 13)
+    assert (end - begin).max() <= 13 - repeats.ANCHOR + 1 and (end - begin).sum() == len(hashes) - 12
+    for start in ((1 << 23) - 1_000, (1 << 23) + 1_000):
+        part = hashes[start:start + 2_000]
+        alone = repeats._anchored(Words(part, part, part, np.array([0, len(part)])), 13)
+        inside = np.flatnonzero((begin >= start) & (end <= start + len(part) - 12))
+        assert len(inside) and set(zip(begin[inside] - start, anchor[inside])) <= set(zip(alone[0], alone[2]))
+
+
 def test_benchmark_passages(spark, documents, rows, nothing):
     long = next(t for _, t, *_ in rows if t and len(t.split()) > 100)
     items = [(1, " ".join(long.split()[20:45]).upper()), (2, "Two words"), (3, None), (4, "..."), (None, "字 é"), (2, "Two words")]
