@@ -31,8 +31,14 @@ def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language; the labelled ones train the model."""
-    found = identify_language(docs, train_languages(docs))
+    """Drop documents in no known language; the labelled ones train the model.
+
+    Raises ValueError if there are documents but none to learn a language from.
+    """
+    model = train_languages(docs)
+    if model is None and not docs.isEmpty():
+        raise ValueError("No document has both a text and a language label, so no language can be learned.")
+    found = identify_language(docs, model)
     return found.where("not rejected").select(*docs.columns)
 
 

@@ -7,8 +7,10 @@ import itertools
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakehist.llm.components import connected_components
 from lakehist.llm.fingerprints import compare_fingerprints, fingerprint_texts
 from lakehist.llm.language import identify_language, train_languages
@@ -79,6 +81,12 @@ def test_held_out_languages(spark, documents, nothing):
     assert train_languages(nothing) is None and identify_language(documents, None).where("not rejected").isEmpty()
 
 
+def test_pipeline_refuses_documents_without_labels(spark, documents, nothing):
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.identify_languages(spark, documents.withColumn("lang", F.lit(None).cast("string")), "")
+    assert corpus_pipeline.identify_languages(spark, nothing, "").isEmpty()
+
+
 def test_fingerprints_recover_the_difference(spark):
     rnd = random.Random(4)
     lines = [f"line {i} {rnd.random():.17f}".replace(".", "") for i in range(900)]
