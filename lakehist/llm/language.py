@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector over hashed letter groups.  Training
 clusters each language's vectors into a few centroids; a text takes the
 language of the centroid with the greatest cosine, and is rejected when even
-that one is too far away.
+that one is too far away for a text of its variety: short or monotonous texts
+have few different letter groups, so their cosines are small in every language.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ DIMENSIONS = 1 << 12
 CENTROIDS = 4
 # Labelled texts that training reads at most, for each language.
 SAMPLE = 1_500
-# Cosines below this are too far from every centroid.
-REJECT_BELOW = 0.03
+# A text is too far from every centroid below this share of the usual cosine at its variety.
+REJECT_BELOW = 0.3
 UNKNOWN = "und"
 
 
@@ -31,6 +32,7 @@ class LanguageModel(NamedTuple):
     languages: np.ndarray  # of each centroid
     centroids: np.ndarray  # one a row, length 1
     weight: np.ndarray  # inverse document frequency of each dimension
+    usual: np.ndarray  # cosine that 95 % of the training texts reach, by variety
 
 
 def _fold() -> np.ndarray:
@@ -65,6 +67,20 @@ def _scaled(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Variety of each text: its number of different letter groups, in powers of two."""
+    return np.log2(1 + np.count_nonzero(counts, axis=1)).astype(np.int64)
+
+
+def _usual_cosines(level: np.ndarray, cosine: np.ndarray, least: int = 20) -> np.ndarray:
+    """Low quantile of the cosines at each level; levels of few texts take that of the level below, or 0."""
+    usual = np.zeros(DIMENSIONS.bit_length())
+    for k in range(1, len(usual)):
+        found = cosine[level == k]
+        usual[k] = np.quantile(found, 0.05) if len(found) >= least else usual[k - 1]
+    return usual
+
+
 def train_languages(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE) -> LanguageModel | None:
     """Fit centroids on at most ``sample`` texts of each language, chosen by a hash of the text.
 
@@ -98,7 +114,9 @@ def train_languages(labelled: DataFrame, text: str = "text", language: str = "la
         found = _clusters(_scaled(counts[languages == name].astype(np.float32), weight))
         centroids.append(found)
         names += [str(name)] * len(found)
-    return LanguageModel(np.array(names), np.concatenate(centroids), weight)
+    centroids = np.concatenate(centroids)
+    cosine = np.concatenate([np.max(_scaled(counts[at:at + 1024].astype(np.float32), weight) @ centroids.T, axis=1) for at in range(0, len(counts), 1024)])
+    return LanguageModel(np.array(names), centroids, weight, _usual_cosines(_level(counts), cosine))
 
 
 def _clusters(vectors: np.ndarray, rounds: int = 8) -> np.ndarray:
@@ -120,7 +138,8 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text: s
 
     Texts that are null or have no letter, and all texts if there is no model,
     are ``und`` with score 0 and rejected.  Others get the nearest language and
-    are rejected if their cosine is below ``reject_below``.  Input columns with
+    are rejected if their cosine is below ``reject_below`` times the one that
+    nearly all training texts of that variety reach.  Input columns with
     the three new names are replaced; repeated rows get equal results.
     """
     documents = documents.drop("language", "score", "rejected")
@@ -130,14 +149,16 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text: s
         fitted = shared.value
         for batch in slices(batches, text):
             lettered = pa.compute.fill_null(pa.compute.match_substring_regex(batch.column(text), r"\pL"), False).to_numpy(zero_copy_only=False)
-            names, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            names, score, least = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch))
             if fitted is not None:
                 for at in range(0, len(batch), 1024):
-                    cosine = _scaled(_vectors(batch.column(text)[at:at + 1024]), fitted.weight) @ fitted.centroids.T
+                    counts = _vectors(batch.column(text)[at:at + 1024])
+                    cosine = _scaled(counts, fitted.weight) @ fitted.centroids.T
+                    least[at:at + 1024] = reject_below * fitted.usual[_level(counts)]
                     names[at:at + 1024] = fitted.languages[np.argmax(cosine, axis=1)]
                     score[at:at + 1024] = np.clip(np.max(cosine, axis=1), 0, 1)
                 names[~lettered], score[~lettered] = UNKNOWN, 0
-            known = lettered & (score >= reject_below) & (fitted is not None)
+            known = lettered & (score >= least) & (fitted is not None)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(~known)],
                                              names=[*batch.schema.names, "language", "score", "rejected"])
 

@@ -81,6 +81,18 @@ def test_held_out_languages(spark, documents, nothing):
     assert train_languages(nothing) is None and identify_language(documents, None).where("not rejected").isEmpty()
 
 
+def test_unlearned_language_is_rejected(spark):
+    rnd = random.Random(2)
+    # Three invented languages, each with words of its own; the model learns two of them.
+    stock = {lang: ["".join(rnd.choice(letters) for _ in range(rnd.randint(2, 8))) for _ in range(300)]
+             for lang, letters in (("aa", "aaeiknoptu"), ("bb", "bcdeghrswz"), ("cc", "aefjlmoqvy"))}
+    made = [(i, " ".join(rnd.choice(stock[lang]) for _ in range(rnd.choice([4, 8, 40, 200]))), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 200)]
+    texts = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    found = identify_language(texts.where("doc_id >= 300"), train_languages(texts.where("doc_id < 300 and lang != 'cc'"))).collect()
+    assert not any(r.rejected for r in found if r.lang != "cc")
+    assert all(r.rejected for r in found if r.lang == "cc" and len(r.text.split()) >= 40)
+
+
 def test_pipeline_refuses_documents_without_labels(spark, documents, nothing):
     with pytest.raises(ValueError, match="language label"):
         corpus_pipeline.identify_languages(spark, documents.withColumn("lang", F.lit(None).cast("string")), "")
