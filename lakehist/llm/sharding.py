@@ -38,8 +38,9 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> tuple[list[float], s
 def shard_documents(documents: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, size (UTF-8 bytes and 8), text_crc32, shard (from 0) and slot (gapless from 0 in each shard).
 
-    Sizes of shards differ by about one document.  Copies of a text share a
-    shard unless they are too many for it.  A null text has no bytes; repeated
+    Copies of a text share a shard while they fill at most ``TOGETHER`` of it
+    (0.5 %); more of them are split where a shard ends, so that sizes of shards
+    differ by about that share or one document.  A null text has no bytes; repeated
     rows get a slot each; other columns are ignored.
     """
     spark = documents.sparkSession
