@@ -6,7 +6,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 
 from lakehist.jobs import audit_sql, audits
 

@@ -6,7 +6,7 @@ import csv
 import io
 import sys
 
-from conftest import rows_of_spark
+from comparisons import rows_of_spark
 from pyspark.sql import functions as F
 
 from lakehist.jobs import common, scans

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from lakehist.jobs import history, reports, scans
 from lakehist.jobs import reference_sql as R

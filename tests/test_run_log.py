@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import rows_of_sql
+from comparisons import rows_of_sql
 
 from lakehist.jobs import history
 from lakehist.jobs.reference_sql import CHANGE_COUNTS_SQL, REJECT_QUARANTINE_SQL
