@@ -12,6 +12,7 @@ from lakehist.llm.chat import format_conversations, text_under_loss
 from lakehist.llm.decontaminate import find_benchmark_passages
 from lakehist.llm.fingerprints import compare_fingerprints, fingerprint_texts
 from lakehist.llm.language import identify_language, train_languages
+from lakehist.llm.manifest import prove_rows
 from lakehist.llm.near_duplicates import group_near_duplicates
 from lakehist.llm.packing import pack_sequences
 from lakehist.llm.repeats import remove_repeats
@@ -95,3 +96,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         target = f"file://{target}"
     records = read_archives(write_archives(table(spark, folder, "pages"), target), target)
     return records.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def dataset_manifest(documents: DataFrame) -> DataFrame:
+    """Proofs for all documents, and whether the copy in ``received`` of each text still fits them."""
+    found = prove_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": "received"})
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
