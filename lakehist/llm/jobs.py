@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.jobs.common import table
+from lakehist.llm.alignment import align_tokenizers
 from lakehist.llm.chat import format_conversations, text_under_loss
 from lakehist.llm.decontaminate import find_benchmark_passages
 from lakehist.llm.fingerprints import compare_fingerprints, fingerprint_texts
@@ -102,3 +103,10 @@ def dataset_manifest(documents: DataFrame) -> DataFrame:
     """Proofs for all documents, and whether the copy in ``received`` of each text still fits them."""
     found = prove_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": "received"})
     return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, byte_bpe: str | None = None, piece_bpe: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
+    found = align_tokenizers(table(spark, folder, "documents"), byte_bpe or _tokenizer("byte_bpe_50k.json"), piece_bpe or _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -7,7 +7,8 @@ operations, looks the pre-tokens up by hash, and gives only unknown ones to
 the tokenizer.  The table starts with the vocabulary strings that are proved
 to encode alone as one token.
 
-Texts that hold the string of a special token go to the tokenizer as a whole.
+Texts that hold the string of a special token go to the tokenizer as a whole,
+and so do texts with characters that are newer than this Python's Unicode table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ _POWERS = np.cumprod(np.full(4096, np.uint64(0xD6E8FEB86659FD93)), dtype=np.uint
 _SAFE_CUT = re.compile(r"(?<=\S)\s")
 
 
+@lru_cache(1)
+def _unassigned() -> np.ndarray:
+    """Code points that this Python's Unicode table doesn't know; the tokenizer's own table may know them."""
+    return np.fromiter((unicodedata.category(chr(c)) == "Cn" for c in range(_STOP)), bool, _STOP)
+
+
 @lru_cache(1)
 def _classes() -> np.ndarray:
     """Class of every code point, as the split patterns see it; one more entry marks the end of a text."""
@@ -40,7 +47,7 @@ def _classes() -> np.ndarray:
     return np.append(table, np.uint8(_END))
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable stand-in that byte-level vocabularies use for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -49,16 +56,17 @@ def _byte_letters() -> dict[str, int]:
 class TokenTable:
     """Ids of pre-tokens for one tokenizer file; use :func:`token_table` to share it within a process."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
-        self.letters = {b: c for c, b in _byte_letters().items()}
+        self.letters = {b: c for c, b in byte_letters().items()}
         with open(path, encoding="utf-8") as f:
             rules = json.load(f)
-        self.special = [t["content"] for t in rules["added_tokens"]]
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.special = [] if plain_specials else [t["content"] for t in rules["added_tokens"]]
         # Two split patterns are known: one puts a space in front of the next word, the other drops white space
         # after lower-casing and takes each digit alone.
         kind = rules["pre_tokenizer"]["type"]
@@ -80,7 +88,7 @@ class TokenTable:
 
     def _learn_whole_tokens(self, vocabulary: dict[str, int], suffix: str) -> None:
         """Enter the vocabulary strings that encode alone as one token."""
-        letters = _byte_letters()
+        letters = byte_letters()
         texts = []
         for entry in vocabulary:
             if entry.endswith(suffix):
@@ -166,7 +174,8 @@ class TokenTable:
         pieces, owner, whole = [], [], {}
         for i, text in enumerate(texts):
             text = text or ""
-            if any(s in text for s in self.special):
+            new_letters = not text.isascii() and _unassigned()[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any()
+            if new_letters or any(s in text for s in self.special):
                 whole[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
                 continue
             if not self.joins_space:
@@ -209,6 +218,9 @@ class TokenTable:
 
 
 @lru_cache(2)
-def token_table(path: str) -> TokenTable:
-    """The table of a tokenizer file, made once in each Python process."""
-    return TokenTable(path)
+def token_table(path: str, plain_specials: bool = False) -> TokenTable:
+    """The table of a tokenizer file, made once in each Python process.
+
+    With ``plain_specials`` the strings of special tokens are ordinary text.
+    """
+    return TokenTable(path, plain_specials)
