@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakehist.jobs.common import table
 from lakehist.llm.alignment import align_tokenizers
+from lakehist.llm.byte_repeats import cut_repeated_bytes
 from lakehist.llm.chat import format_conversations, text_under_loss
 from lakehist.llm.decontaminate import find_benchmark_passages
 from lakehist.llm.fingerprints import compare_fingerprints, fingerprint_texts
@@ -110,3 +111,9 @@ def tokenizer_alignment(spark: SparkSession, folder: str, byte_bpe: str | None =
     found = align_tokenizers(table(spark, folder, "documents"), byte_bpe or _tokenizer("byte_bpe_50k.json"), piece_bpe or _tokenizer("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the bytes left once strings of earlier documents are cut."""
+    cleaned = cut_repeated_bytes(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
