@@ -38,7 +38,7 @@ ANCHOR_TEXT_BYTES, SEGMENT_TEXT_BYTES = 64 << 20, 8 << 20
 # An anchor is crowded beyond this many segments.  In very large tables the limit grows so that at most CROWDED anchors are.
 CROWD, CROWDED = 2_000, 1_000_000
 # Bytes of segments that are indexed at once, and rows of ranges that are broadcast (about 50 MB).
-BATCH, BROADCAST_RANGES = 2 << 20, 1_000_000
+BATCH, BROADCAST_RANGES = 1 << 20, 1_000_000
 _SLICE = 2 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -67,6 +67,12 @@ def _places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
 
 
+def _blocks(pieces: np.ndarray, length: np.ndarray, most: int = BATCH) -> list[np.ndarray]:
+    """Cut a list of pieces so that each part has about ``most`` bytes of text."""
+    parts = np.split(pieces, np.flatnonzero(np.diff(np.cumsum(length[pieces]) // most)) + 1)
+    return [part for part in parts if len(part)]
+
+
 def _covered(size: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     change = np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1)
     return np.cumsum(change[:size]) > 0
@@ -93,13 +99,22 @@ def _again(keys: np.ndarray, docs: np.ndarray, data: np.ndarray, begin: np.ndarr
     first = _steps(keys[order])
     leader[order] = np.repeat(order[first[:-1]], np.diff(first))
     repeated = (docs > docs[leader]) & (length == length[leader])
-    at = np.flatnonzero(repeated)
-    if len(at):
+    for at in _blocks(np.flatnonzero(repeated), length):
         same = data[_places(begin[at], length[at])] == data[_places(begin[leader[at]], length[at])]
         repeated[at] = np.logical_and.reduceat(same, np.cumsum(length[at]) - length[at])
     return repeated
 
 
+def _text_hashes(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A hash of each piece's bytes."""
+    found = np.zeros(len(begin), np.uint64)
+    for at in _blocks(np.arange(len(begin)), length):
+        first = np.cumsum(length[at]) - length[at]
+        place = (np.arange(length[at].sum()) - np.repeat(first, length[at])).astype(np.uint64)
+        found[at] = np.add.reduceat(_VALUE[data[_places(begin[at], length[at])]] * mix(place), first)
+    return found
+
+
 def _message(shard: np.ndarray, kind: int, number: int, **cells: pa.Array) -> pa.RecordBatch:
     nothing = pa.array([b""] * len(shard), pa.binary())
     names = ["keys", "counts", "places", "lengths", "docs", "texts", "firsts"]
@@ -240,13 +255,12 @@ def _repeated_ranges(pieces: DataFrame, window: int) -> DataFrame:
         docs, texts, data = _joined(table, "docs", np.int64), _joined(table, "texts", np.int64), _joined(table, "bytes", np.uint8)
         if len(data):
             first, levels, found = np.cumsum(length) - length, SuffixLevels(window), []
-            whole = np.add.reduceat(_VALUE[data] * mix((np.arange(len(data)) - np.repeat(first, length)).astype(np.uint64)), first)
-            again = _again(whole, docs, data, first, length)
+            again = _again(_text_hashes(data, first, length), docs, data, first, length)
             found.append((np.flatnonzero(again), np.zeros(int(again.sum()), np.int64), length[again]))
             # Copies of a whole segment are found; the others are added in order of their documents.
             order = np.flatnonzero(~again)
             order = order[np.argsort(docs[order], kind="stable")]
-            for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(length[order]) // BATCH)) + 1):
+            for part in _blocks(order, length):
                 size = length[part] - window + 1
                 text = data[_places(first[part], length[part])]
                 starts = _places(np.cumsum(length[part]) - length[part], size)
