@@ -7,14 +7,14 @@ linked says which tokens of one vocabulary stand for which of the other.
 
 All steps work on whole Arrow tables of many documents: ids are flattened with
 the index of their document, running sums of the tokens' bytes give their ends,
-a hash join on (document, end) finds the cuts, and another one on the group pairs
-the ids.  Each task counts its pairs before Spark adds them up.
+a hash join on (document, end) finds the cuts.  Each task counts the pairs of its groups before
+Spark adds them up.
 """
 
 from __future__ import annotations
 
 import json
-import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -32,10 +32,16 @@ from lakehist.llm.words import slices
 # Pairs whose counts are broadcast at once, at 16 bytes each; more are looked up in several passes.
 PAIRS = 4_000_000
 # Pairs that a task holds before it adds equal ones up.
-_HELD = 2_000_000
+_HELD = 500_000
+# Ids that a task remembers for the words it has seen.
+_KNOWN = 1_000_000
+# Groups of more tokens name each id once, with its number.
+_LONG = 16
+# Tokens that are aligned at once.
+_MOST = 300_000
 _SLICE = 1 << 20
 _TOKENS = "row long, id long, a array<int>, b array<int>"
-_PAIR = "a int, b int, n long"
+_PAIR = "pair long, n long"
 _FOUND = "row long, id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -68,14 +74,51 @@ def _byte_level(path: str) -> _Pieces:
     return _Pieces(pieces)
 
 
-@lru_cache(2)
-def _sentence_pieces(path: str) -> tuple:
-    from sentencepiece import SentencePieceProcessor
+class _PieceModel:
+    """A sentence-piece model that encodes each word once.
+
+    No piece holds a space behind another character, so merging never crosses
+    from one word into the next.  Texts with several spaces in a row are encoded whole.
+    """
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = _Pieces([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)])
+        self.by_word = not any("▁" in p.lstrip("▁") for p in names)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.number, self.ids, self.ends = {}, array("i"), array("q", [0])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and the number of each text's tokens."""
+        if len(self.ids) > _KNOWN:
+            self._clear()
+        split = [text.split(" ") if self.by_word else [text] for text in texts]
+        split = [[text] if "" in words else words for text, words in zip(texts, split)]
+        number, new = self.number, []
+        for words in split:
+            for word in words:
+                if word not in number:
+                    number[word] = len(number)
+                    new.append(word)
+        for ids in self.model.encode(new, num_threads=1):
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+        which = np.fromiter((number[word] for words in split for word in words), np.int64)
+        ends, pool = np.array(self.ends), np.array(self.ids, np.int32)
+        size = ends[which + 1] - ends[which]
+        total = np.concatenate([[0], np.cumsum(size)])
+        flat = pool[np.arange(total[-1]) + np.repeat(ends[which] - total[:-1], size)]
+        return flat, np.diff(total[np.cumsum([0, *map(len, split)])])
+
 
-    model = SentencePieceProcessor(model_file=path)
-    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-    return model, _Pieces(pieces)
+@lru_cache(2)
+def _sentence_pieces(path: str) -> _PieceModel:
+    return _PieceModel(path)
 
 
 def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -86,16 +129,14 @@ def _tokens(documents: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     """Ids of both tokenizers, none where their bytes aren't those of the text with a space in front."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, (model, pieces), letters = token_table(byte_bpe, plain_specials=True), _sentence_pieces(piece_bpe), _byte_level(byte_bpe)
+        table, model, letters = token_table(byte_bpe, plain_specials=True), _sentence_pieces(piece_bpe), _byte_level(byte_bpe)
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text", _SLICE):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             spaced = [f" {t}" for t in texts]
             a, count_a = table.encode(spaced)
-            listed = model.encode(texts, num_threads=1)
-            count_b = np.fromiter(map(len, listed), np.int64, len(listed))
-            b = np.fromiter((i for ids in listed for i in ids), np.int64, int(count_b.sum()))
-            whole = np.array([bool(t) and s.encode() == x == y for t, s, x, y in zip(texts, spaced, letters.texts(a, count_a), pieces.texts(b, count_b))], bool)
+            b, count_b = model.encode(texts)
+            whole = np.array([bool(t) and s.encode() == x == y for t, s, x, y in zip(texts, spaced, letters.texts(a, count_a), model.pieces.texts(b, count_b))], bool)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(texts))), batch.column("id"),
                 _lists(a[np.repeat(whole, count_a)], np.where(whole, count_a, 0)), _lists(b[np.repeat(whole, count_b)], np.where(whole, count_b, 0)),
@@ -112,6 +153,18 @@ def _ends(lists: pa.Array, pieces: _Pieces) -> pa.Table:
     return pa.table({"document": pc.list_parent_indices(lists), "end": pc.cumulative_sum(pa.array(pieces.size[ids.to_numpy()], pa.int64())), "token": ids})
 
 
+def _distinct(group: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens with their group and their number; in long groups equal tokens count as one entry."""
+    count = np.ones(len(token), np.int64)
+    long = np.bincount(group, minlength=1)[group] > _LONG if len(group) else np.zeros(0, bool)
+    if not long.any():
+        return group, token, count
+    merged, times = np.unique(group[long] << 32 | token[long], return_counts=True)
+    group, token = np.concatenate([group[~long], merged >> 32]), np.concatenate([token[~long], merged & 0xFFFFFFFF])
+    order = np.argsort(group, kind="stable")
+    return group[order], token[order], np.concatenate([count[~long], times])[order]
+
+
 class Aligned:
     """The groups of a batch of documents; ``a`` and ``b`` are its tokens with their group."""
 
@@ -127,15 +180,14 @@ class Aligned:
         return tuple(np.bincount(t.column("group").to_numpy(), minlength=len(self.document)) for t in (self.a, self.b))
 
     def pairs(self) -> pa.Table:
-        """document, a, b and times: how often each document links the two ids."""
-        sides = []
-        for name, tokens in (("a", self.a), ("b", self.b)):
-            counted = tokens.group_by(["group", "token"]).aggregate([([], "count_all")])
-            sides.append(counted.rename_columns({"token": name, "count_all": f"n_{name}"}))
-        both = sides[0].join(sides[1], keys="group", join_type="inner")
-        both = pa.table({"document": self.document[both.column("group").to_numpy()], "a": both.column("a"), "b": both.column("b"),
-                         "times": pc.multiply(both.column("n_a"), both.column("n_b"))})
-        return both.group_by(["document", "a", "b"]).aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+        """document, pair (both ids in one number) and times: how often each document links them."""
+        (group_a, a, n_a), (group_b, b, n_b) = (_distinct(t.column("group").to_numpy(), t.column("token").to_numpy()) for t in (self.a, self.b))
+        size = np.bincount(group_b, minlength=len(self.document))
+        partners = size[group_a]
+        left = np.repeat(np.arange(len(a)), partners)
+        right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners) + np.repeat((np.cumsum(size) - size)[group_a], partners)
+        linked = pa.table({"document": self.document[group_a[left]], "pair": a[left].astype(np.int64) << 32 | b[right], "times": n_a[left] * n_b[right]})
+        return linked.group_by(["document", "pair"]).aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
 
     def written(self) -> pa.Array:
         """The groups of each document as text: ids of a, a bar, ids of b; groups are parted by semicolons."""
@@ -148,17 +200,29 @@ def _texts(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a slice holds at most ``_MOST`` tokens, or one document."""
+    for batch in batches:
+        tokens = np.cumsum(pc.add(pc.list_value_length(batch.column("a")), pc.list_value_length(batch.column("b"))).to_numpy())
+        at = 0
+        while at < len(batch):
+            done = tokens[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(tokens, done + _MOST, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def _pair_counts(tokens: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     """In how many documents each pair of ids is linked, and whether no other pair of its ``a`` is in more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = (_byte_level(byte_bpe), _sentence_pieces(piece_bpe)[1]), []
+        pieces, held = (_byte_level(byte_bpe), _sentence_pieces(piece_bpe).pieces), []
 
         def added() -> pa.Table:
-            return pa.concat_tables(held).group_by(["a", "b"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+            return pa.concat_tables(held).group_by("pair").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
-        for batch in batches:
-            found = Aligned(batch, *pieces).pairs().group_by(["a", "b"]).aggregate([([], "count_all")])
+        for batch in _bounded(batches):
+            found = Aligned(batch, *pieces).pairs().group_by("pair").aggregate([([], "count_all")])
             held.append(found.rename_columns({"count_all": "n"}))
             if sum(map(len, held)) > _HELD:
                 held = [added()]
@@ -167,15 +231,15 @@ def _pair_counts(tokens: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
         if held:
             yield from added().to_batches()
 
-    counts = tokens.select("a", "b").mapInArrow(count, _PAIR).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("a")))
+    counts = tokens.select("a", "b").mapInArrow(count, _PAIR).groupBy("pair").agg(F.sum("n").alias("n"))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(F.shiftright("pair", 32))))
 
 
 def _scores(known: tuple[np.ndarray, np.ndarray], aligned: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """For each document its links whose pair is the best of its ``a``, and the sum of all links' counts."""
     keys, counts = known
     pairs = aligned.pairs()
-    wanted = pairs.column("a").to_numpy().astype(np.int64) << 32 | pairs.column("b").to_numpy()
+    wanted = pairs.column("pair").to_numpy()
     at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
     count = np.where(keys[at] == wanted, counts[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
     document, times = pairs.column("document").to_numpy(), pairs.column("times").to_numpy()
@@ -187,8 +251,8 @@ def _scores(known: tuple[np.ndarray, np.ndarray], aligned: Aligned) -> tuple[np.
 
 def _scorer(known: Broadcast, byte_bpe: str, piece_bpe: str, with_groups: bool) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _byte_level(byte_bpe), _sentence_pieces(piece_bpe)[1]
-        for batch in batches:
+        pieces = _byte_level(byte_bpe), _sentence_pieces(piece_bpe).pieces
+        for batch in _bounded(batches):
             aligned = Aligned(batch, *pieces)
             size_a, size_b = aligned.sizes()
             links = np.zeros(len(batch), np.int64)
@@ -223,9 +287,8 @@ def align_tokenizers(documents: DataFrame, byte_bpe: str, piece_bpe: str, doc_id
     spark, found = documents.sparkSession, None
     for block in range(blocks):
         # The pairs of a block are few enough to be sent to every task; a negative count marks the best ones.
-        part = counts.where(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == block)
-        known = part.select(((F.shiftleft(F.col("a").cast("long"), 32)).bitwiseOR(F.col("b").cast("long"))).alias("pair"),
-                            F.when(F.col("best"), -F.col("n")).otherwise(F.col("n")).alias("n")).toArrow().sort_by("pair")
+        part = counts.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block)
+        known = part.select("pair", F.when(F.col("best"), -F.col("n")).otherwise(F.col("n")).alias("n")).toArrow().sort_by("pair")
         sent = spark.sparkContext.broadcast(tuple(known.column(c).to_numpy() for c in ("pair", "n")))
         scored = tokens.mapInArrow(_scorer(sent, byte_bpe, piece_bpe, block == 0), _FOUND)
         if blocks > 1:
