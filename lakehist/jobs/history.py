@@ -155,8 +155,7 @@ def _contract_merge(spark: SparkSession, folder: str, spec, name: str) -> DataFr
     cutoff = C.ts_lit(CONTRACT_CUTOFF, feed.schema[C.LOAD_COL].dataType)
     sink = tables.run_folder(spark, name) + f"/{spec.sink_schema}/{spec.sink_table}"
     H.write_initial(spark, H.initial_load(feed.where(F.col(C.LOAD_COL) <= cutoff), spec, NOW), sink)
-    stored = tables.read_history(spark, sink)
-    H.write_merged(spark, H.merge_feed(stored, feed, spec, NOW), sink)
+    H.merge_into(spark, sink, feed, spec, NOW)
     return tables.read_history(spark, sink)
 
 
@@ -208,7 +207,7 @@ def rerun_idempotent_load(spark: SparkSession, folder: str, monitor: str | None
     root = tables.run_folder(spark, "rerun_idempotent_load")
     sink, monitor = root + "/staging/customer_history", monitor or root + "/monitor"
     loads.merge_and_log(spark, hist, feed, CUSTOMER, NOW, sink, monitor)
-    second = loads.merge_and_log(spark, tables.read_history(spark, sink), feed, CUSTOMER, NOW, sink, monitor)
+    second = loads.merge_and_log(spark, None, feed, CUSTOMER, NOW, sink, monitor)
     if second.new or second.updated:
         raise RuntimeError(f"the second run changed history: {second}")
     return tables.read_history(spark, sink)

@@ -45,6 +45,8 @@ BROADCAST_KEYS = 2_000_000
 SEED, STATE, TOMBSTONE = 0, 1, 2
 # Marker values of the _change column on merged rows.
 PASSED, CLOSED_BEFORE, RE_ENDED, NEW, UPDATED = "passed", "closed_before", "re_ended", "new", "updated"
+# Rows of MergeResult.counted that are no versions: they only carry numbers of rows left out.
+COUNT_ONLY = "count_only"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -63,13 +65,19 @@ class MergeOptions:
 
 @dataclasses.dataclass
 class MergeResult:
-    """history carries two scratch columns, _change and _by_tombstone, for counting."""
+    """history carries two scratch columns, _change and _by_tombstone, for counting.
+
+    counted has the same rows, and a few more with _change = 'count_only'.  Their
+    columns _late, _null_key and _null_change_time say how many batch rows were
+    left out, so that one pass over it writes and counts everything.
+    """
 
     history: DataFrame
     rejected: DataFrame
     late: DataFrame
     columns: list[str]
     batch: DataFrame | None = None
+    counted: DataFrame | None = None
 
     def final(self) -> DataFrame:
         return self.history.select(*self.columns)
@@ -127,7 +135,9 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
         few_keys = profile is not None and profile[1] <= limit
         affected = rows.select(*keys).distinct() if few_keys else None
         merged, late = _merge_by_key(history, events, opts, columns, data_cols, tracked, affected)
-        return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
+        counted = _with_left_out(merged, columns, rejected)
+        return MergeResult(history=merged.where(F.col("_change") != COUNT_ONLY).drop("_late"), rejected=rejected, late=late,
+                           columns=columns, batch=batch, counted=counted)
 
     # 2. seeds: the newest stored row of each affected key.  Closed rows never
     # change, so only the newest closed row of a key (combined map-side) competes
@@ -207,7 +217,20 @@ def merge_history(history: DataFrame, batch: DataFrame, opts: MergeOptions) -> M
                  .select(*columns, F.lit(PASSED).alias("_change"), F.lit(False).alias("_by_tombstone")))
     passed = closed.select(*columns, F.lit(CLOSED_BEFORE).alias("_change"), F.lit(False).alias("_by_tombstone"))
     merged = passed.unionByName(kept_open).unionByName(versions)
-    return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch)
+    counted = _with_left_out(merged.withColumn("_late", F.lit(0).cast("long")), columns, rejected, late)
+    return MergeResult(history=merged, rejected=rejected, late=late, columns=columns, batch=batch, counted=counted)
+
+
+def _with_left_out(merged: DataFrame, columns: list[str], rejected: DataFrame, late: DataFrame | None = None) -> DataFrame:
+    """Add rows that carry the numbers of rejected rows, and of late ones unless the merged rows carry them already."""
+    numbers = {"_late": F.count(F.lit(1)).cast("long")}
+    reasons = {f"_{r}": F.count_if(F.col("reason") == r).cast("long") for r in ("null_key", "null_change_time")}
+    parts = [rejected.agg(*[c.alias(n) for n, c in reasons.items()])]
+    if late is not None:
+        parts.append(late.agg(numbers["_late"].alias("_late")))
+    for part in parts:
+        merged = merged.unionByName(part.withColumns({"_change": F.lit(COUNT_ONLY), "_by_tombstone": F.lit(False)}), allowMissingColumns=True)
+    return merged.select(*columns, "_change", "_by_tombstone", "_late", *reasons)
 
 
 def _repeats_closed(tracked: Sequence[str], closed_values: Column) -> Column:
@@ -275,6 +298,9 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     items = items.withColumn("_kind", kind)
     on_time = stored_row | F.col("_seed_last").isNull() | (F.col("_time") >= F.col("_seed_last"))
     late = items.where(~on_time).select(*data_cols, "_time", "_kind")
+    # A key's late events exist only beside a seed, which takes their number along.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    items = items.withColumn("_late", F.when(F.col("_seed"), F.sum(F.when(on_time, F.lit(0)).otherwise(F.lit(1))).over(whole)))
     closed_values = F.when(~F.col("_seed_values._open"), F.col("_seed_values"))
     items = items.where(on_time & ~_repeats_closed(tracked, closed_values))
     at_close = F.coalesce((F.col("_kind") == STATE) & ~F.col("_seed_values._open") & (F.col("_time") == F.col("_seed_last")), F.lit(False))
@@ -291,7 +317,8 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     kept = items.where(~skip)
     kept = kept.withColumn("_n", F.lead(F.struct(F.col("_kind").alias("_nk"), F.col("_time").alias("_nt"))).over(w))
 
-    out = kept.where(F.col("_kind").isin(SEED, STATE) | ((F.col("_kind") == STORED) & ~F.col("_copy")))
+    only_counts = (F.col("_kind") == CLOSE) & (F.col("_late") > 0)
+    out = kept.where(F.col("_kind").isin(SEED, STATE) | ((F.col("_kind") == STORED) & ~F.col("_copy")) | only_counts)
     version = F.col("_kind").isin(SEED, STATE)
     start = F.when(F.col("_kind") == STATE, F.col("_time") + interval(opts.start_offset)).otherwise(F.col(FROM_COL))
     shut = F.col("_at_close") & (F.col("_n").isNull() | (F.col("_n._nt") > F.col("_time")))
@@ -309,14 +336,14 @@ def _merge_by_key(history: DataFrame, events: DataFrame, opts: MergeOptions, col
     }
     if opts.delete_col:
         exprs[opts.delete_col] = F.when(by_tomb, nt).otherwise(F.col(opts.delete_col))
-    change = (F.when(F.col("_kind") == STORED, F.lit(PASSED)).when(F.col("_kind") == SEED, F.lit(RE_ENDED))
+    change = (F.when(only_counts, F.lit(COUNT_ONLY)).when(F.col("_kind") == STORED, F.lit(PASSED)).when(F.col("_kind") == SEED, F.lit(RE_ENDED))
               .when(F.col("_had_active") == 1, F.lit(UPDATED)).otherwise(F.lit(NEW)))
     out = out.select(*[exprs.get(c, F.col(c)).alias(c) for c in columns],
-                     change.alias("_change"), by_tomb.alias("_by_tombstone"))
-    passed = closed.select(*columns, F.lit(CLOSED_BEFORE).alias("_change"), F.lit(False).alias("_by_tombstone"))
+                     change.alias("_change"), by_tomb.alias("_by_tombstone"), F.coalesce("_late", F.lit(0)).cast("long").alias("_late"))
+    as_is = lambda df, change: df.select(*columns, F.lit(change).alias("_change"), F.lit(False).alias("_by_tombstone"), F.lit(0).cast("long").alias("_late"))
+    passed = as_is(closed, CLOSED_BEFORE)
     if untouched is not None:
-        passed = passed.unionByName(
-            untouched.select(*columns, F.lit(PASSED).alias("_change"), F.lit(False).alias("_by_tombstone")))
+        passed = passed.unionByName(as_is(untouched, PASSED))
     return passed.unionByName(out), late
 
 
@@ -324,7 +351,7 @@ def merge_counts(merged: DataFrame) -> list[Column]:
     """Aggregates giving row_count, new, updated, hard_delete and inactive of a merge."""
     ch = F.col("_change")
     return [
-        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.count_if(ch != COUNT_ONLY).cast("long").alias("row_count"),
         F.count_if(ch == NEW).cast("long").alias("new"),
         F.count_if(ch == UPDATED).cast("long").alias("updated"),
         F.count_if(F.col("_by_tombstone")).cast("long").alias("hard_delete"),

@@ -12,7 +12,9 @@ from lakehist.functions.columns import (
     ACTIVE_COL, FROM_COL, LOAD_COL, OPEN_END, TO_COL, VALIDITY_COLS, open_version, ts_lit, value_lit,
 )
 from lakehist.operators import changes
-from lakehist.operators.merge import MergeOptions, MergeResult, merge_history, tracked_columns
+from lakehist.operators.merge import (
+    CLOSED_BEFORE, COUNT_ONLY, MergeOptions, MergeResult, merge_counts, merge_history, tracked_columns,
+)
 from lakehist.operators.replay import merge_load_batches
 from lakehist.sources import tables
 from lakehist.spec import TableSpec
@@ -133,24 +135,44 @@ def merge_feed(history: DataFrame, source: DataFrame, spec: TableSpec, now: dt.d
 
 @dataclasses.dataclass
 class LoadCounts:
+    """What a load did; left_out holds the numbers of late and rejected rows by reason."""
+
     row_count: int
     new: int
     updated: int
     hard_delete: int
     inactive: int
+    left_out: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
-def write_merged(spark: SparkSession, result: MergeResult, sink: str) -> tuple[str, LoadCounts]:
-    """Write a merge result as the sink's next snapshot, counting while writing."""
-    from pyspark.sql import Observation
+LEFT_OUT = ("late", "null_key", "null_change_time")
+
+
+def write_merged(spark: SparkSession, result: MergeResult, sink: str, stored: tables.HistoryParts | None = None) -> tuple[str, LoadCounts]:
+    """Write a merge result as the sink's next snapshot, counting while writing.
 
-    from lakehist.operators.merge import merge_counts
+    ``stored`` are the parts of the sink that were merged.  The versions closed
+    before then stay where they are, and only open and newly closed ones are
+    written.  Without it, or if the merge changed the columns, the snapshot is complete.
+    """
+    from pyspark.sql import Observation
 
+    rows, inactive = result.counted, 0
+    extends = stored is not None and stored.schema.simpleString() == result.final().schema.simpleString()
+    if extends:
+        rows, inactive = rows.where(F.col("_change") != CLOSED_BEFORE), stored.read(spark, stored.closed).count()
     obs = Observation()
-    observed = result.history.observe(obs, *merge_counts(result.history))
-    path = tables.write_history(spark, observed.select(*result.columns), sink)
-    got = obs.get
-    return path, LoadCounts(**{k: int(got[k] or 0) for k in ("row_count", "new", "updated", "hard_delete", "inactive")})
+    observed = rows.observe(obs, *merge_counts(rows), *[F.sum(f"_{r}").alias(r) for r in LEFT_OUT])
+    written = observed.where(F.col("_change") != COUNT_ONLY).select(*result.columns)
+    path = (tables.extend_history if extends else tables.write_history)(spark, written, sink)
+    got = {k: int(v or 0) for k, v in obs.get.items()}
+    return path, LoadCounts(got["row_count"] + inactive, got["new"], got["updated"], got["hard_delete"], got["inactive"] + inactive, {r: got[r] for r in LEFT_OUT})
+
+
+def merge_into(spark: SparkSession, sink: str, source: DataFrame, spec: TableSpec, now: dt.datetime | None, **options) -> LoadCounts:
+    """Merge a source into the history that the sink holds; versions closed before aren't written again."""
+    stored = tables.history_parts(spark, sink)
+    return write_merged(spark, merge_feed(stored.read(spark), source, spec, now, **options), sink, stored)[1]
 
 
 def write_initial(spark: SparkSession, df: DataFrame, sink: str) -> tuple[str, LoadCounts]:
@@ -204,8 +226,7 @@ def merge_batches(spark: SparkSession, rows: DataFrame, feed: DataFrame, spec: T
     loads = [x for x in loads if done is None or x > done]
     if one_by_one:
         for when in loads:
-            step = merge_feed(tables.read_history(spark, sink), feed, spec, when, upto=value_lit(when, ltype), hot_key_rows=0)
-            tables.write_history(spark, step.final(), sink)
+            merge_into(spark, sink, feed, spec, when, upto=value_lit(when, ltype), hot_key_rows=0)
     elif loads:
         start = value_lit(loads[0], ltype)
         earlier = feed.where(F.col(LOAD_COL) < start)
@@ -245,5 +266,5 @@ def repair_history(history: DataFrame, feed: DataFrame, spec: TableSpec, now: dt
 
 __all__ = [
     "initial_load", "keyless_snapshot", "merge_feed", "batch_rows", "drifted", "evolve_history",
-    "write_merged", "write_initial", "replay_batches", "LoadCounts", "select_source", "OPEN_END", "FROM_COL",
+    "write_merged", "merge_into", "write_initial", "replay_batches", "LoadCounts", "select_source", "OPEN_END", "FROM_COL",
 ]

@@ -59,12 +59,13 @@ class Catalog:
     def sink_path(self, spec: TableSpec) -> str:
         return tables.table_path(self.sink_root, spec.sink_schema, spec.sink_table)
 
-    def read_sink(self, spark: SparkSession, spec: TableSpec) -> DataFrame | None:
-        written = tables.read_history(spark, self.sink_path(spec))
-        if written is not None:
-            return written
+    def read_sink(self, spark: SparkSession, spec: TableSpec) -> tuple[DataFrame | None, tables.HistoryParts | None]:
+        """The sink's history, and its parts if it was written here."""
+        parts = tables.history_parts(spark, self.sink_path(spec))
+        if parts is not None:
+            return parts.read(spark), parts
         reader = self.seeded.get((spec.sink_schema, spec.sink_table))
-        return reader() if reader else None
+        return (reader() if reader else None), None
 
 
 def _row(spec: TableSpec, process: str, status: str, message: str, counts: H.LoadCounts | None = None,
@@ -114,7 +115,7 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
             return _row(spec, process, "Skipped", "Source table is empty")
         selected = H.select_source(source, spec)
         sink = catalog.sink_path(spec)
-        stored = None if spec.keyless else catalog.read_sink(spark, spec)
+        stored, parts = (None, None) if spec.keyless else catalog.read_sink(spark, spec)
         rebuild = stored is not None and spec.on_drift == "rebuild" and H.drifted(selected.columns, stored.columns, spec)
         if stored is None or rebuild:
             process = "FL"
@@ -127,7 +128,7 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
         result = H.merge_feed(stored, selected, spec, now)
         if result.batch.isEmpty():
             return _row(spec, process, "Skipped", "No new changes detected" + note)
-        _path, counts = H.write_merged(spark, result, sink)
+        _path, counts = H.write_merged(spark, result, sink, parts)
         if soft:
             counts = dataclasses.replace(counts, hard_delete=0)
         return _row(spec, process, "Success", "Merged" + note, counts, soft)
@@ -151,24 +152,30 @@ def append_log(spark: SparkSession, rows: list[dict], monitor: str) -> None:
     log.write.mode("append").parquet(f"{monitor}/staging_log")
 
 
-def merge_and_log(spark: SparkSession, history: DataFrame, source: DataFrame, spec: TableSpec, now: dt.datetime | None,
+def merge_and_log(spark: SparkSession, history: DataFrame | None, source: DataFrame, spec: TableSpec, now: dt.datetime | None,
                   sink: str, monitor: str) -> H.LoadCounts:
-    """Merge a source into history, write it, and log the run.
+    """Merge a source into a history, write it, and log the run.
 
-    The monitoring folder gets a run-log row, and in ``merge_rejects`` the
-    number of rejected and late rows by reason.
+    Without a history the one that the sink holds is merged.  The monitoring
+    folder gets a run-log row, and in ``merge_rejects`` the number of rejected and
+    late rows by reason; all are counted by the pass that writes.
     """
-    result = H.merge_feed(history, source, spec, now)
-    _path, counts = H.write_merged(spark, result, sink)
+    if history is None:
+        counts = H.merge_into(spark, sink, source, spec, now)
+    else:
+        _path, counts = H.write_merged(spark, H.merge_feed(history, source, spec, now), sink)
     append_log(spark, [_row(spec, "SCD", "Success", "Merged", counts)], monitor)
-    reasons = result.rejected.select("reason").union(result.late.select(F.lit("late")))
-    log_rejects(reasons, spec, monitor)
+    left_out = [(reason, n) for reason, n in counts.left_out.items() if n]
+    _append_rejects(spark.createDataFrame(left_out, "reason string, n_rows long"), spec, monitor)
     return counts
 
 
 def log_rejects(reasons: DataFrame, spec: TableSpec, monitor: str) -> None:
     """Append the number of left-out rows by reason, from a table with one ``reason`` per row."""
-    counted = reasons.groupBy("reason").agg(F.count("*").alias("n_rows"))
+    _append_rejects(reasons.groupBy("reason").agg(F.count("*").alias("n_rows")), spec, monitor)
+
+
+def _append_rejects(counted: DataFrame, spec: TableSpec, monitor: str) -> None:
     (counted.select(F.lit(spec.sink_schema).alias("sink_schema"), F.lit(spec.sink_table).alias("sink_table"), "reason", "n_rows",
                     F.localtimestamp().alias("log_date")).write.mode("append").parquet(f"{monitor}/merge_rejects"))
 

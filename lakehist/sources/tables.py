@@ -1,23 +1,35 @@
 """Reading and writing tables: scans, write modes, schema widening, legacy dates,
 and crash-safe history snapshots.
 
-History sinks are directories of numbered snapshots.  A merge writes the next
-snapshot beside the current one and it becomes current when Spark commits the
-write (the ``_SUCCESS`` marker appears).  A stopped write leaves an uncommitted
-snapshot that readers ignore, so a restart can neither lose the old history nor
-mistake a briefly missing sink for a first load.  Old snapshots stay in place
-for time travel until a retention job removes them.
+History sinks are directories of numbered snapshots.  A snapshot holds all open
+versions, and of the closed ones only those that its load closed.  The history is
+thus the open part of the newest snapshot and the closed parts of all snapshots
+since the last complete one: closed versions are written once and never moved,
+and only the open ones are replaced.
+
+A snapshot counts once Spark commits its write (the ``_SUCCESS`` marker
+appears).  A stopped write leaves an uncommitted snapshot that readers ignore, so
+a restart can neither lose the old history nor mistake a briefly missing sink for
+a first load.  Open parts of older snapshots stay in place for time travel until a
+retention job removes them.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakehist.functions.columns import ACTIVE_COL
+
+# Folders of a snapshot: versions that are open, and those that its load closed.
+PART_COL = "__part"
 _SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
 
 
@@ -146,17 +158,10 @@ def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
         m = _SNAPSHOT.match(name)
         if m and status.isDirectory():
             sub = status.getPath().toString()
-            committed = bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sub + "/_SUCCESS")))
-            found.append((int(m.group(1)), sub, committed))
+            found.append((int(m.group(1)), sub, path_exists(spark, sub + "/_SUCCESS")))
     return sorted(found)
 
 
-def current_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed snapshot, or None when the table does not exist."""
-    done = [p for _n, p, ok in _snapshots(spark, table) if ok]
-    return done[-1] if done else None
-
-
 def leftover_snapshots(spark: SparkSession, table: str) -> list[str]:
     """Uncommitted snapshots newer than the current one: traces of a stopped write."""
     snaps = _snapshots(spark, table)
@@ -164,20 +169,84 @@ def leftover_snapshots(spark: SparkSession, table: str) -> list[str]:
     return [p for n, p, ok in snaps if not ok and n > last_ok]
 
 
-def read_history(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
-    path = current_snapshot(spark, table)
-    return spark.read.format(fmt).load(path) if path else None
+def _schema_file(table: str, number: int) -> str:
+    """Where the columns of a complete snapshot, and of those that go on from it, are written down."""
+    return f"{table.rstrip('/')}/_schema-{number:08d}.json"
+
+
+@dataclasses.dataclass
+class HistoryParts:
+    """The folders that make up a history table now, and its columns."""
+
+    schema: StructType
+    open: list[str]
+    closed: list[str]
+
+    def read(self, spark: SparkSession, paths: list[str] | None = None) -> DataFrame:
+        paths = self.open + self.closed if paths is None else paths
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+
+def history_parts(spark: SparkSession, table: str) -> HistoryParts | None:
+    """The parts of a history table, or None when it does not exist."""
+    done = [(n, p) for n, p, ok in _snapshots(spark, table) if ok]
+    if not done:
+        return None
+    base = max(n for n, _p in done if path_exists(spark, _schema_file(table, n)))
+    fs, jpath = _fs(spark, _schema_file(table, base))
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(fs.open(jpath), "UTF-8")
+    parts = [[f"{p}/{PART_COL}={name}" for p in paths] for name, paths in (("open", [done[-1][1]]), ("closed", [p for n, p in done if n >= base]))]
+    return HistoryParts(StructType.fromJson(json.loads(text)), *([p for p in paths if path_exists(spark, p)] for paths in parts))
 
 
-def write_history(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> str:
-    """Write df as the next snapshot of a history table; it is current once committed."""
+def read_history(spark: SparkSession, table: str) -> DataFrame | None:
+    """All versions of a history table, or None when it does not exist."""
+    parts = history_parts(spark, table)
+    return parts.read(spark) if parts else None
+
+
+def _write_snapshot(spark: SparkSession, df: DataFrame, table: str, complete: bool) -> str:
     snaps = _snapshots(spark, table)
     number = (snaps[-1][0] + 1) if snaps else 1
     path = f"{table.rstrip('/')}/snapshot-{number:08d}"
-    df.write.format(fmt).mode("errorifexists").save(path)
+    if complete:
+        fs, jpath = _fs(spark, _schema_file(table, number))
+        out = fs.create(jpath, True)
+        out.write(bytearray(df.schema.json().encode()))
+        out.close()
+    part = F.when(F.col(ACTIVE_COL) == 1, F.lit("open")).otherwise(F.lit("closed"))
+    df.withColumn(PART_COL, part).write.partitionBy(PART_COL).mode("errorifexists").parquet(path)
     return path
 
 
+def write_history(spark: SparkSession, df: DataFrame, table: str) -> str:
+    """Write a complete history as the next snapshot of a table; it is current once committed."""
+    return _write_snapshot(spark, df, table, complete=True)
+
+
+def extend_history(spark: SparkSession, df: DataFrame, table: str) -> str:
+    """Write the next snapshot from all open versions and only the newly closed ones.
+
+    Versions closed before stay where they are.  The columns must be those that the table has.
+    """
+    return _write_snapshot(spark, df, table, complete=False)
+
+
+def publish_history(spark: SparkSession, table: str, name: str) -> None:
+    """Make the current history readable in SQL as ``database.table``, in one step; readers see the old or the new state."""
+    parts = history_parts(spark, table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    quoted = ".".join(f"`{x}`" for x in name.split("."))
+    root = _fs(spark, table)[0].makeQualified(_fs(spark, table)[1]).toString()
+    inside = ",".join("/".join(p.split("/")[-2:]) for p in parts.open + parts.closed)
+    columns = ", ".join(f"`{c}`" for c in parts.schema.names)
+    if inside:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {columns} FROM parquet.`{root}/{{{inside}}}`")
+    else:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in parts.schema.fields)
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {nothing} WHERE false")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, jpath = _fs(spark, path)
