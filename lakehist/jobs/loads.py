@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehist.jobs.common import NOW, has_table, table
+from lakehist.functions.columns import LOAD_COL
+from lakehist.jobs.common import CONTRACT, CONTRACT_CUTOFF, NOW, has_table, table
 from lakehist.plans import loads
 from lakehist.sources import tables
 from lakehist.spec import spec_from_config
@@ -40,6 +46,63 @@ def staging_history_load_soft_delete(spark: SparkSession, folder: str) -> DataFr
     return _run(spark, folder, table(spark, folder, "load_config"), "staging_history_load_soft_delete", soft=True)
 
 
+# Scheduled runs: the last load time that the sources hold by then (None: all), and the moment at which deletes are judged due.
+SCHEDULE = ((CONTRACT_CUTOFF.replace(microsecond=0), CONTRACT_CUTOFF.replace(microsecond=0)), (None, NOW))
+MONTHS = [f"2024-{m:02d}" for m in range(1, 7)]
+
+
+def _show_sources(spark: SparkSession, folder: str, config: DataFrame, namespace: str, upto: dt.datetime | None) -> None:
+    """Make the folder's tables readable as ``<namespace><schema>.<table>``, with the rows loaded up to a time."""
+    for schema, name in {(r[0].strip(), r[1].strip()) for r in config.select("source_schema", "source_table_name").collect()}:
+        if has_table(spark, folder, name):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}{schema}`")
+            until = f" WHERE {LOAD_COL} <= TIMESTAMP_NTZ '{upto}'" if upto else ""
+            spark.sql(f"CREATE OR REPLACE VIEW `{namespace}{schema}`.`{name}` AS SELECT * FROM parquet.`{folder.rstrip('/')}/{name}.parquet`{until}")
+
+
+@contextlib.contextmanager
+def _names(spark: SparkSession, namespace: str | None) -> Iterator[str]:
+    """The given namespace, or one of this run's own that is dropped at the end (files stay)."""
+    own = namespace is None
+    namespace = f"run_{uuid.uuid4().hex[:8]}_" if own else namespace
+    try:
+        yield namespace
+    finally:
+        if own:
+            for database in spark.catalog.listDatabases(f"{namespace}*"):
+                spark.sql(f"DROP DATABASE `{database.name}` CASCADE")
+
+
+def scheduled_history_loads(spark: SparkSession, folder: str, sink_root: str | None = None, namespace: str | None = None) -> DataFrame:
+    """All configured loads on two dates; the second run goes on from the first one's tables.
+
+    Sources and sinks are tables by name, and both runs append to one log, which
+    is also readable as ``<namespace>monitor.staging_log``.  With a sink_root and a
+    namespace of your own the tables outlive the call.
+    """
+    root = sink_root or tables.run_folder(spark, "scheduled_history_loads")
+    log, config = f"{root}/monitor/staging_log", table(spark, folder, "load_config")
+    with _names(spark, namespace) as names:
+        catalog = loads.named_catalog(spark, f"{root}/tables", names)
+        for run, (upto, now) in enumerate(SCHEDULE, 1):
+            _show_sources(spark, folder, config, names, upto)
+            loads.run_config(spark, config, catalog, now, log_path=f"{log}/run={run}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{names}monitor`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{names}monitor`.staging_log AS SELECT * FROM parquet.`{log}`")
+    return spark.read.parquet(log).select("run", *LOG_OUTPUT)
+
+
+def append_only_history_load(spark: SparkSession, folder: str, sink_root: str | None = None, namespace: str | None = None) -> DataFrame:
+    """Contract history loaded month by month; versions closed before are never written again."""
+    root = sink_root or tables.run_folder(spark, "append_only_history_load")
+    starts = [dt.datetime.strptime(m, "%Y-%m") for m in MONTHS]
+    ends = [*(start - dt.timedelta(microseconds=1) for start in starts[1:]), None]
+    with _names(spark, namespace) as names:
+        catalog = loads.named_catalog(spark, root, names)
+        found = loads.load_by_period(spark, table(spark, folder, "contract_feed"), CONTRACT, list(zip(MONTHS, ends)), catalog)
+    return found.withColumnRenamed("period", "month")
+
+
 def rerun_failed_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Tables whose latest logged run failed, rerun from their config rows."""
     config = loads.failed_config(table(spark, folder, "load_config"), table(spark, folder, "load_runs"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from lakehist.functions.columns import LOAD_COL, ts_lit
 from lakehist.plans import history as H
 from lakehist.sources import tables
 from lakehist.spec import TableSpec, spec_from_config
@@ -67,6 +68,44 @@ class Catalog:
         reader = self.seeded.get((spec.sink_schema, spec.sink_table))
         return (reader() if reader else None), None
 
+    def process_of_failure(self, spark: SparkSession, spec: TableSpec) -> str:
+        """What the log calls a load that failed before its sink was looked up."""
+        return "SCD"
+
+    def loaded(self, spark: SparkSession, spec: TableSpec) -> None:
+        """Called after a sink was written."""
+
+
+@dataclasses.dataclass
+class NamedCatalog(Catalog):
+    """Sources and sinks as tables by name: ``<namespace><schema>.<table>``.
+
+    Sinks keep their files under sink_root and stay in place between runs, so
+    that a run goes on from what the last one left.  After each load the sink's
+    name shows its new state.
+    """
+
+    namespace: str = ""
+
+    def name(self, schema: str, table: str) -> str:
+        return f"{self.namespace}{schema}.{table}"
+
+    def process_of_failure(self, spark: SparkSession, spec: TableSpec) -> str:
+        return "SCD" if tables.history_parts(spark, self.sink_path(spec)) else "FL"
+
+    def loaded(self, spark: SparkSession, spec: TableSpec) -> None:
+        tables.publish_history(spark, self.sink_path(spec), self.name(spec.sink_schema, spec.sink_table))
+
+
+def named_catalog(spark: SparkSession, sink_root: str, namespace: str = "") -> NamedCatalog:
+    """A catalog whose sources are whatever tables and views the session knows by name."""
+
+    def source(schema: str, name: str) -> DataFrame | None:
+        full = f"{namespace}{schema}.{name}"
+        return spark.table(full) if spark.catalog.tableExists(full) else None
+
+    return NamedCatalog(sources=source, sink_root=sink_root, namespace=namespace)
+
 
 def _row(spec: TableSpec, process: str, status: str, message: str, counts: H.LoadCounts | None = None,
          soft: bool = False) -> dict:
@@ -110,7 +149,7 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
         problems = config_problems(spec, source.columns)
         if problems:
             text = "; ".join(f"{p}: {d}" for p, d in problems)
-            return _row(spec, process, "Fail", f"ValueError: invalid config row ({text})")
+            return _row(spec, catalog.process_of_failure(spark, spec), "Fail", f"ValueError: invalid config row ({text})")
         if source.isEmpty():
             return _row(spec, process, "Skipped", "Source table is empty")
         selected = H.select_source(source, spec)
@@ -121,6 +160,7 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
             process = "FL"
             built = H.keyless_snapshot(selected, spec) if spec.keyless else H.initial_load(selected, spec, now)
             _path, counts = H.write_initial(spark, built, sink)
+            catalog.loaded(spark, spec)
             counts = H.LoadCounts(counts.row_count, counts.row_count, None, 0 if soft else None, None)
             return _row(spec, process, "Success", "Loaded", counts, soft)
         leftovers = tables.leftover_snapshots(spark, sink)
@@ -129,6 +169,7 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
         if result.batch.isEmpty():
             return _row(spec, process, "Skipped", "No new changes detected" + note)
         _path, counts = H.write_merged(spark, result, sink, parts)
+        catalog.loaded(spark, spec)
         if soft:
             counts = dataclasses.replace(counts, hard_delete=0)
         return _row(spec, process, "Success", "Merged" + note, counts, soft)
@@ -191,6 +232,27 @@ def run_config(spark: SparkSession, config: DataFrame, catalog: Catalog, now: dt
     return log
 
 
+def load_by_period(spark: SparkSession, source: DataFrame, spec: TableSpec, ends: list[tuple[str, dt.datetime | None]], catalog: Catalog) -> DataFrame:
+    """Load a history period by period, each merge writing only open and newly closed versions.
+
+    ``ends`` names the periods and gives the last load time of each (None: no
+    limit).  Returns one row per period, also for those without rows: period,
+    newly_closed (closed versions that the load wrote), closed_rows and open_rows
+    (of the whole history after it).  The counts come from the files' row counts.
+    """
+    found, ltype, sink = [], source.schema[LOAD_COL].dataType, catalog.sink_path(spec)
+    closed = 0
+    for period, end in ends:
+        due = source if end is None else source.where(F.col(LOAD_COL) <= ts_lit(end, ltype))
+        row = load_table(spark, spec, dataclasses.replace(catalog, sources=lambda _s, _t, due=due: due), end)
+        if row["status"] == "Fail":
+            raise RuntimeError(row["status_message"])
+        parts = tables.history_parts(spark, sink)
+        before, closed = closed, parts.read(spark, parts.closed).count() if parts else 0
+        found.append((period, closed - before, closed, parts.read(spark, parts.open).count() if parts else 0))
+    return spark.createDataFrame(found, "period string, newly_closed long, closed_rows long, open_rows long")
+
+
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Each sink table's latest log row; at equal times 'Fail' before 'Skipped' before 'Success'."""
     rank = F.when(F.col("status") == "Fail", 3).when(F.col("status") == "Skipped", 2).otherwise(1)
