@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakehist.plans.ingest import LandedFeed
 from lakehist.spec import TableSpec
 
 # The moment at which delete times are judged due.
@@ -46,3 +47,5 @@ def feed_as_history_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
 # Columns of the raw customer table: the cleaned header names of the CRM extract.
 RAW_COLUMNS = ["customer_id", "customer_code", "first_name", "last_name", "company_name", "city", "country",
                "phone_1", "phone_2", "e_mail", "signup_date", "web_site", "credit_limit", "notes_", "notes"]
+# Their states in history; some files head the notes with a trailing space.
+LANDED_CUSTOMER = LandedFeed(key="customer_id", columns=tuple(c for c in RAW_COLUMNS if c != "notes_"), entity="customer", same={"notes": "notes_"})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakehist.functions import columns as C
-from lakehist.jobs.common import CUSTOMER_TRACKED, NOW, RAW_COLUMNS, table
+from lakehist.jobs.common import CUSTOMER_TRACKED, LANDED_CUSTOMER, NOW, RAW_COLUMNS, table
 from lakehist.operators import changes
 from lakehist.plans import ingest
 from lakehist.sources import csv_text, tables
@@ -37,6 +37,17 @@ def raw_to_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def landing_to_history(spark: SparkSession, landing: str, files: DataFrame, manifest: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """The CRM's CSV files in a folder carried into customer history, with each file's sending system as lineage.
+
+    ``files`` lists them (file_id, file_name, landed_at), and ``manifest`` knows
+    the source_system of most.  The history is then also the table ``name``.
+    """
+    arrivals = files.select("file_id", F.element_at(F.split("file_name", "/"), -1).alias("file_name"), "landed_at").join(manifest, "file_id", "left")
+    root = root or tables.run_folder(spark, "landing_to_history")
+    return ingest.files_to_history(spark, landing, arrivals, LANDED_CUSTOMER, RAW_COLUMNS, root, name)
+
+
 def malformed_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records whose field count differs from their file's header, quarantined."""
     bad = ingest.malformed_records(table(spark, folder, "landing_files"))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehist.functions.columns import ENTITY_COL, LOAD_COL, SOURCE_COL
+from lakehist.functions.columns import (
+    ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL, interval, null_safe_equal, ts_lit,
+)
+from lakehist.operators.sequence import slicer_for, with_neighbors
 from lakehist.sources import csv_text, tables
 
 
@@ -24,10 +30,9 @@ def raw_records(files: DataFrame, keep: list[str] | None = None, declared: list[
     The declared columns come first, whether or not any file has them; header
     names found beyond them are appended.
     """
-    records = csv_text.parse_files(files)
     names = list(declared or [])
-    names += [n for n in raw_column_names(records) if n not in names]
-    return csv_text.records_to_columns(records, names, keep)
+    names += [n for n in raw_column_names(csv_text.parse_headers(files)) if n not in names]
+    return csv_text.records_to_columns(csv_text.parse_files(files), names, keep)
 
 
 def raw_ingest(spark: SparkSession, files: DataFrame, raw_table: str, preview_view: str = "raw_preview",
@@ -71,3 +76,66 @@ def source_columns(spark: SparkSession, folder: str, config: DataFrame) -> DataF
         if tables.path_exists(spark, path):
             rows += [(name, i, c) for i, c in enumerate(spark.read.parquet(path).columns)]
     return spark.createDataFrame(rows, "source_table_name string, pos int, column_name string")
+
+
+@dataclasses.dataclass(frozen=True)
+class LandedFeed:
+    """How landed files become history: the key, the state's columns, and names that mean the same column."""
+
+    key: str
+    columns: tuple[str, ...]
+    entity: str
+    same: dict[str, str] = dataclasses.field(default_factory=dict)
+    close_gap: dt.timedelta = ONE_MINUTE
+
+
+def usable_records(raw: DataFrame, feed: LandedFeed) -> tuple[DataFrame, DataFrame]:
+    """Split raw records into usable ones, with the key as a number, and those to quarantine, with a reason."""
+    digits = F.trim(F.col(feed.key))
+    number = F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    reason = F.when(F.col("n_fields") != F.col("expected"), F.lit("field_count")).when(number.isNull(), F.lit("key"))
+    judged = raw.withColumn("reason", reason)
+    return judged.where("reason IS NULL").drop("reason").withColumn(feed.key, number), judged.where("reason IS NOT NULL")
+
+
+def file_states(records: DataFrame, feed: LandedFeed) -> DataFrame:
+    """Each file's state of each key: its last record there, under the feed's column names."""
+    merged = {name: F.coalesce(F.col(name), F.col(other)) for name, other in feed.same.items()}
+    columns = [merged.get(c, F.col(c)).alias(c) for c in feed.columns]
+    last = records.groupBy("file_id", feed.key).agg(F.max(F.struct("record_no", F.struct(*columns).alias("state"))).alias("last"))
+    return last.select("file_id", "last.state.*")
+
+
+def landed_history(states: DataFrame, arrivals: DataFrame, feed: LandedFeed, hot_key_rows: int | None = None) -> DataFrame:
+    """Versions from the states of files in order of their arrival.
+
+    ``arrivals`` has file_id, landed_at and source_system.  A state equal to the
+    key's state before it makes no version; a version ends one gap before the next.
+    """
+    rows = states.join(arrivals.select("file_id", "landed_at", "source_system"), "file_id")
+    order = [F.col("landed_at"), F.col("file_id")]
+    sliced = slicer_for(rows, [feed.key], F.col("landed_at"), hot_rows=hot_key_rows)
+    rows = with_neighbors(rows, [feed.key], order, feed.columns, sliced)
+    same = F.col("_prev").isNotNull() & null_safe_equal([F.col(c) for c in feed.columns], [F.col("_prev")[c] for c in feed.columns])
+    rows = with_neighbors(rows.where(~same).drop("_prev", "_next"), [feed.key], order, ["landed_at"], sliced)
+    start, after = F.col("landed_at"), F.col("_next.landed_at")
+    end = F.when(after.isNull(), ts_lit(OPEN_END)).otherwise(F.greatest(after - interval(feed.close_gap), start))
+    return rows.select(*feed.columns, start.alias(LOAD_COL), F.col("source_system").alias(SOURCE_COL), F.lit(feed.entity).alias(ENTITY_COL),
+                       start.alias(FROM_COL), end.alias(TO_COL), F.when(after.isNull(), 1).otherwise(0).cast("int").alias(ACTIVE_COL))
+
+
+def files_to_history(spark: SparkSession, landing: str, arrivals: DataFrame, feed: LandedFeed, declared: list[str], root: str, name: str) -> DataFrame:
+    """Carry the CSV files of a folder into versioned history, readable as the table ``name``.
+
+    ``arrivals`` names each file (file_name) with its file_id, landed_at and
+    source_system.  The raw table, the quarantined records and the history are
+    written under ``root``; each file is parsed once.  Returns the history.
+    """
+    files = csv_text.read_files(spark, landing).join(arrivals.select("file_name", "file_id"), "file_name")
+    raw, bad, sink = f"{root}/raw/{feed.entity}", f"{root}/quarantine/{feed.entity}", f"{root}/history/{feed.entity}"
+    tables.write_table(raw_records(files, keep=["file_id", "record_no", "n_fields", "expected"], declared=declared), raw, "overwrite")
+    usable, unusable = usable_records(spark.read.parquet(raw), feed)
+    tables.write_table(unusable, bad, "overwrite")
+    tables.write_history(spark, landed_history(file_states(usable, feed), arrivals, feed), sink)
+    tables.publish_history(spark, sink, name)
+    return tables.read_history(spark, sink)

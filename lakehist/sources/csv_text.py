@@ -20,7 +20,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -86,6 +86,23 @@ def parse_files(files: DataFrame, file_id: str = "file_id", content: str = "cont
     return src.mapInPandas(_parse_batches, RECORD_SCHEMA)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder as rows: file_name (without its folders) and content."""
+    whole = spark.read.text(path, wholetext=True)
+    # Spark gives names as parts of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return whole.select(name.alias("file_name"), F.col("value").alias("content"))
+
+
+def parse_headers(files: DataFrame, file_id: str = "file_id", content: str = "content") -> DataFrame:
+    """The header record of every file, as :func:`parse_files` gives it, without parsing the rest."""
+    line = F.substring_index(content, "\n", 1)
+    whole = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 0
+    # A header that spans lines, or follows blank ones, is found by parsing the file.
+    first = F.when(whole & (F.trim(F.translate(line, "\r\ufeff", "")) != ""), line).otherwise(F.col(content))
+    return parse_files(files.select(F.col(file_id).alias("file_id"), first.alias("content"))).where("record_no = 0")
+
+
 def clean_header_name(name: Column) -> Column:
     """Raw header name to column name: lower case, spaces and hyphens to underscores."""
     return F.translate(F.lower(name), " -", "__")
