@@ -37,9 +37,17 @@ def paragraph_digests(text: str) -> Column:
 
 
 def sketch(digests: str, blocks: str) -> Column:
-    """Cells of a sketch with the given number of blocks, a power of two."""
-    dealt = f"transform(sequence(0L, {blocks} - 1L), b -> filter({digests}, x -> (shiftrightunsigned(x, 40) & ({blocks} - 1L)) = b))"
-    return F.expr(f"flatten(transform({dealt}, m -> {_cells('m')}))")
+    """Cells of a sketch with the given number of blocks, a power of two.
+
+    Digests are dealt to blocks by five bits at a time, so the work for each
+    digest doesn't grow with the number of blocks.
+    """
+    dealt = f"array({digests})"
+    for shift in (15, 10, 5, 0):
+        width = f"greatest(1L, shiftright(n, {shift}))" if shift == 15 else f"greatest(1L, least(32L, shiftright(n, {shift})))"
+        dealt = (f"flatten(transform({dealt}, g -> flatten(transform(array({width}), w -> transform(sequence(0L, w - 1L), "
+                 f"v -> filter(g, x -> (shiftrightunsigned(x, {40 + shift}) & (w - 1L)) = v))))))")
+    return F.expr(f"transform(array(cast({blocks} as bigint)), n -> flatten(transform({dealt}, m -> {_cells('m')})))[0]")
 
 
 def _blocks(count: str) -> str:
@@ -61,7 +69,8 @@ def _peeled(left: str, right: str) -> Column:
 def fingerprint_texts(df: DataFrame, texts: list[str]) -> DataFrame:
     """For each text column t add ``t_digests`` and ``t_cells``, the sketch; a null text is an empty one.
 
-    Equal texts get equal sketches.  Columns with the new names are replaced.
+    Equal texts get equal sketches, so repeated rows do too.  Columns with the new
+    names are replaced.
     """
     df = df.withColumns({f"{t}_digests": paragraph_digests(f"`{t}`") for t in texts})
     return df.withColumns({f"{t}_cells": sketch(f"`{t}_digests`", f"({_blocks(f'size(`{t}_digests`)')})") for t in texts})

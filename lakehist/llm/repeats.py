@@ -38,6 +38,8 @@ WINDOW = 13
 ANCHOR = 4
 # Text whose segments fill one shard: about two million words travel to it.
 SHARD_TEXT_BYTES = 5_000_000
+# In very large tables an anchor counts as crowded later, so that at most this many are.
+CROWDED = 1_000_000
 # Removal spans are broadcast up to this number (about 50 MB), and joined by shuffle beyond it.
 BROADCAST_SPANS = 1_000_000
 _RULE = word_rule(WHITE_SPACE, fold_case=False)
@@ -211,7 +213,8 @@ def _all_pieces(documents: DataFrame, window: int, shard_bytes: int) -> DataFram
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // shard_bytes + 1
     # The segments of one anchor may hold a tenth as many words as a shard has bytes of text.
-    crowded = _crowded_anchors(documents, window, shard_bytes // (10 * (2 * window - ANCHOR))) if shards > 1 else np.zeros(0, np.uint64)
+    most = max(shard_bytes // (10 * (2 * window - ANCHOR)), size // CROWDED)
+    crowded = _crowded_anchors(documents, window, most) if shards > 1 else np.zeros(0, np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -250,10 +253,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
     """
     keyed = documents.drop("n_words", "n_removed").withColumn("__text_hash", F.xxhash64(text))
     found = _spans(keyed.select(F.col(doc_id).cast("long").alias("doc"), F.col("__text_hash").alias("text_hash"), F.col(text).alias("text")), window)
-    spans = stored(found.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("__spans")), "repeats")
+    listed = found.groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash")).agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
+    spans = stored(listed, "repeats")
     if (spans.agg(F.sum(F.size("__spans"))).first()[0] or 0) <= BROADCAST_SPANS:
         spans = F.broadcast(spans)
-    joined = keyed.join(spans, (F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)) == F.col("doc")) & (F.col("__text_hash") == F.col("text_hash")), "left")
+    joined = keyed.join(spans, (F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)) == F.col("__doc")) & (F.col("__text_hash") == F.col("__hash")), "left")
     columns = [c for c in keyed.columns if c != "__text_hash"]
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,3 +110,11 @@ def test_fingerprints_recover_the_difference(spark):
         assert len(r.likeness_changed) == len(old ^ new)
         assert set(r.likeness_changed) == set(r.old_digests) ^ set(r.new_digests)
         assert abs(r.likeness - (1 - len(old ^ new) / max(1, len(old) + len(new)))) < 1e-9
+
+
+def test_fingerprints_of_very_long_texts(spark):
+    """A text of 100,000 lines takes seconds, since each line is dealt to its block in a few steps."""
+    lines = F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.concat(F.lit("line "), i.cast("string")))
+    df = spark.range(1).select(F.array_join(lines, "\n").alias("old")).withColumn("new", F.concat("old", F.lit("\nmore")))
+    found = compare_fingerprints(fingerprint_texts(df, ["old", "new"]), "old", "new", "likeness").first()
+    assert len(found.likeness_changed) == 1 and 0.99999 < found.likeness < 1
