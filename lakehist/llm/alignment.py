@@ -39,7 +39,7 @@ _KNOWN = 1_000_000
 _LONG = 16
 # Tokens that are aligned at once.
 _MOST = 300_000
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 _TOKENS = "row long, id long, a array<int>, b array<int>"
 _PAIR = "pair long, n long"
 _FOUND = "row long, id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -121,6 +121,19 @@ def _sentence_pieces(path: str) -> _PieceModel:
     return _PieceModel(path)
 
 
+@lru_cache(2)
+def _token_bytes(byte_bpe: str, piece_bpe: str) -> tuple[_Pieces, _Pieces]:
+    """What the tokens of both vocabularies stand for, once all texts are encoded.
+
+    Workers live on from the tasks that encoded, so the tokenizers' memory is given back here.
+    """
+    found = _byte_level(byte_bpe), _sentence_pieces(piece_bpe).pieces
+    token_table.cache_clear()
+    _sentence_pieces.cache_clear()
+    pa.default_memory_pool().release_unused()
+    return found
+
+
 def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
 
@@ -216,7 +229,7 @@ def _pair_counts(tokens: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     """In how many documents each pair of ids is linked, and whether no other pair of its ``a`` is in more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = (_byte_level(byte_bpe), _sentence_pieces(piece_bpe).pieces), []
+        pieces, held = _token_bytes(byte_bpe, piece_bpe), []
 
         def added() -> pa.Table:
             return pa.concat_tables(held).group_by("pair").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
@@ -251,7 +264,7 @@ def _scores(known: tuple[np.ndarray, np.ndarray], aligned: Aligned) -> tuple[np.
 
 def _scorer(known: Broadcast, byte_bpe: str, piece_bpe: str, with_groups: bool) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _byte_level(byte_bpe), _sentence_pieces(piece_bpe).pieces
+        pieces = _token_bytes(byte_bpe, piece_bpe)
         for batch in _bounded(batches):
             aligned = Aligned(batch, *pieces)
             size_a, size_b = aligned.sizes()

@@ -98,8 +98,11 @@ class TokenTable:
                     continue
                 if text:
                     texts.append(text)
-        ids = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        whole = [text for text, x in zip(texts, ids) if len(x.ids) == 1 and vocabulary.get(x.tokens[0]) is not None]
+        whole = []
+        for at in range(0, len(texts), 5_000):  # encodings are large objects
+            part = texts[at:at + 5_000]
+            ids = self.tokenizer.encode_batch(part, add_special_tokens=False)
+            whole += [text for text, x in zip(part, ids) if len(x.ids) == 1 and vocabulary.get(x.tokens[0]) is not None]
         self.whole_tokens = len(whole)
         for at in range(0, len(whole), 10_000):
             self.encode(whole[at:at + 10_000])
