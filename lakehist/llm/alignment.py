@@ -40,7 +40,7 @@ _LONG = 16
 # Tokens that are aligned at once.
 _MOST = 300_000
 _SLICE = 1 << 19
-_TOKENS = "row long, id long, a array<int>, b array<int>"
+_TOKENS = "row long, id long, a binary, b binary"
 _PAIR = "pair long, n long"
 _FOUND = "row long, id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -53,6 +53,10 @@ class _Pieces:
         self.begin = np.cumsum(self.size) - self.size
         self.data = np.frombuffer(b"".join(pieces), np.uint8)
 
+    def kind(self) -> np.dtype:
+        """The smallest number that holds every id."""
+        return np.dtype(np.uint16 if len(self.size) <= 1 << 16 else np.uint32)
+
     def texts(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
         """The joined bytes of each document's tokens."""
         size = self.size[ids]
@@ -134,8 +138,18 @@ def _token_bytes(byte_bpe: str, piece_bpe: str) -> tuple[_Pieces, _Pieces]:
     return found
 
 
-def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
+def _packed(ids: np.ndarray, counts: np.ndarray, pieces: _Pieces) -> pa.Array:
+    """Each document's ids as bytes, two for an id if the vocabulary allows it."""
+    kind = pieces.kind()
+    ends = (np.concatenate([[0], np.cumsum(counts)]) * kind.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))])
+
+
+def _unpacked(column: pa.Array, pieces: _Pieces) -> pa.Array:
+    """Packed ids as lists."""
+    size = pc.binary_length(column).to_numpy() // pieces.kind().itemsize
+    ids = np.frombuffer(b"".join(x.as_py() for x in column), pieces.kind())
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), pa.array(ids.astype(np.int32)))
 
 
 def _tokens(documents: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
@@ -152,7 +166,8 @@ def _tokens(documents: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
             whole = np.array([bool(t) and s.encode() == x == y for t, s, x, y in zip(texts, spaced, letters.texts(a, count_a), model.pieces.texts(b, count_b))], bool)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(texts))), batch.column("id"),
-                _lists(a[np.repeat(whole, count_a)], np.where(whole, count_a, 0)), _lists(b[np.repeat(whole, count_b)], np.where(whole, count_b, 0)),
+                _packed(a[np.repeat(whole, count_a)], np.where(whole, count_a, 0), letters),
+                _packed(b[np.repeat(whole, count_b)], np.where(whole, count_b, 0), model.pieces),
             ], names=["row", "id", "a", "b"])
             row += len(texts)
 
@@ -183,7 +198,9 @@ class Aligned:
 
     def __init__(self, batch: pa.RecordBatch, pieces_a: _Pieces, pieces_b: _Pieces):
         self.batch = batch
-        a, b = _ends(batch.column("a"), pieces_a), _ends(batch.column("b"), pieces_b)
+        lists = _unpacked(batch.column("a"), pieces_a), _unpacked(batch.column("b"), pieces_b)
+        self.counts = tuple(map(pc.list_value_length, lists))
+        a, b = _ends(lists[0], pieces_a), _ends(lists[1], pieces_b)
         cuts = a.join(b.select(["document", "end"]), keys=["document", "end"], join_type="inner").select(["document", "end"]).sort_by("end")
         self.document, end = cuts.column("document").to_numpy(), cuts.column("end").to_numpy()
         self.a, self.b = (t.append_column("group", pa.array(np.searchsorted(end, t.column("end").to_numpy()))) for t in (a, b))
@@ -216,7 +233,7 @@ def _texts(values: pa.Array, counts: np.ndarray) -> pa.Array:
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds at most ``_MOST`` tokens, or one document."""
     for batch in batches:
-        tokens = np.cumsum(pc.add(pc.list_value_length(batch.column("a")), pc.list_value_length(batch.column("b"))).to_numpy())
+        tokens = np.cumsum(pc.add(pc.binary_length(batch.column("a")), pc.binary_length(batch.column("b"))).to_numpy().astype(np.int64)) // 2
         at = 0
         while at < len(batch):
             done = tokens[at - 1] if at else 0
@@ -270,7 +287,7 @@ def _scorer(known: Broadcast, byte_bpe: str, piece_bpe: str, with_groups: bool)
             size_a, size_b = aligned.sizes()
             links = np.zeros(len(batch), np.int64)
             np.add.at(links, aligned.document, size_a * size_b)
-            counted = [pc.list_value_length(batch.column("a")), pc.list_value_length(batch.column("b")), np.bincount(aligned.document, minlength=len(batch)), links]
+            counted = [*aligned.counts, np.bincount(aligned.document, minlength=len(batch)), links]
             columns = [*counted, *_scores(known.value, aligned)]
             groups = aligned.written() if with_groups else pa.nulls(len(batch), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), *(pa.array(c).cast(pa.int64()) for c in columns), groups],
