@@ -230,6 +230,19 @@ def single_table_incremental_load(spark: SparkSession, folder: str, monitor: str
     return tables.read_history(spark, tables.table_path(root, CONTRACT.sink_schema, CONTRACT.sink_table))
 
 
+def contract_deliveries(spark: SparkSession, deliveries: list[DataFrame], root: str) -> tuple[DataFrame, list[dict]]:
+    """Contract history after a series of deliveries, and the run log.
+
+    A delivery whose column types lose no value widens the history; any other is refused as a whole.
+    """
+    log = []
+    for source in deliveries:
+        catalog = loads.Catalog(sources=lambda _s, _t, src=source: src, sink_root=root)
+        log.append(loads.load_table(spark, CONTRACT, catalog, NOW, root + "/monitor"))
+    loads.append_log(spark, log, root + "/monitor")
+    return tables.read_history(spark, tables.table_path(root, CONTRACT.sink_schema, CONTRACT.sink_table)), log
+
+
 def history_backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Customer history rebuilt by replaying every load batch in order."""
     sink = tables.run_folder(spark, "history_backfill_replay") + "/staging/customer_history"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from lakehist.functions.columns import LOAD_COL, ts_lit
+from lakehist.functions.types import TypeChange, type_changes, with_types
 from lakehist.plans import history as H
 from lakehist.sources import tables
 from lakehist.spec import TableSpec, spec_from_config
@@ -134,11 +135,21 @@ def config_problems(spec: TableSpec, source_columns: list[str] | None) -> list[t
     return found
 
 
-def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.datetime | None) -> dict:
+def log_type_changes(spark: SparkSession, changed: list[TypeChange], spec: TableSpec, monitor: str) -> None:
+    """Append each column whose type changed to ``type_changes`` in the monitoring folder; result_type NULL means refused."""
+    rows = [(spec.sink_schema, spec.sink_table, c.column, c.stored.simpleString(), c.new.simpleString(),
+             c.result.simpleString() if c.result else None) for c in changed]
+    log = spark.createDataFrame(rows, "sink_schema string, sink_table string, column_name string, stored_type string, new_type string, result_type string")
+    log.withColumn("log_date", F.localtimestamp()).write.mode("append").parquet(f"{monitor}/type_changes")
+
+
+def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.datetime | None, monitor: str | None = None) -> dict:
     """Load one table: first load when the sink is absent, keyless or drifted, else merge.
 
     Returns the run-log row.  Skips an empty or missing source and a merge with
-    nothing new or due.
+    nothing new or due.  Columns whose type changed are reported in the monitoring
+    folder first; a merge widens them if one of the two types holds every value
+    of the other, and fails before it writes anything if not.
     """
     process = "SCD"
     soft = spec.soft_delete
@@ -163,6 +174,13 @@ def load_table(spark: SparkSession, spec: TableSpec, catalog: Catalog, now: dt.d
             catalog.loaded(spark, spec)
             counts = H.LoadCounts(counts.row_count, counts.row_count, None, 0 if soft else None, None)
             return _row(spec, process, "Success", "Loaded", counts, soft)
+        changed = type_changes(stored, selected)
+        if changed and monitor:
+            log_type_changes(spark, changed, spec, monitor)
+        unsafe = [str(c) for c in changed if c.result is None]
+        if unsafe:
+            return _row(spec, process, "Fail", f"TypeError: values could be lost by changing {'; '.join(unsafe)}")
+        stored, selected = with_types(stored, changed), with_types(selected, changed)
         leftovers = tables.leftover_snapshots(spark, sink)
         note = f"; ignored {len(leftovers)} uncommitted snapshot(s) of a stopped run" if leftovers else ""
         result = H.merge_feed(stored, selected, spec, now)
