@@ -125,16 +125,24 @@ def state_per_month(feed: DataFrame, keys: Sequence[str], change_col: str, first
     return changes.latest_per_key(carried, [*keys, "_month"], order)
 
 
+def tidy_code(name: str) -> Column:
+    """A code such as a currency, trimmed and in upper case; NULL if empty."""
+    return F.nullif(F.upper(F.trim(F.col(name))), F.lit(""))
+
+
+def is_active_contract() -> Column:
+    return F.coalesce((F.lower(F.trim("status")) == "active") & ~F.col("__is_deleted").eqNullSafe(1), F.lit(False))
+
+
 def monthly_revenue(contracts: DataFrame, customers: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Active contracts and fees at the end of each month, by the owner's segment then and by currency."""
     span = [d.year * 12 + d.month - 1 for d in (first, last)]
-    tidy = lambda name: F.nullif(F.upper(F.trim(F.col(name))), F.lit(""))
     held = state_per_month(contracts, ["branch_code", "contract_no"], "updated_at", *span)
-    held = held.where((F.lower(F.trim("status")) == "active") & ~F.col("__is_deleted").eqNullSafe(1))
+    held = held.where(is_active_contract())
     # One row per owner before the join, so that an owner of very many contracts doesn't burden one task.
-    owned = held.groupBy("_month", "customer_id", tidy("currency").alias("currency")).agg(
+    owned = held.groupBy("_month", "customer_id", tidy_code("currency").alias("currency")).agg(
         F.count("*").alias("contracts"), F.sum(F.coalesce("monthly_fee", F.lit(0))).alias("fees"))
-    owners = state_per_month(customers, ["customer_id"], "updated_at", *span).select("_month", "customer_id", tidy("segment").alias("segment"))
+    owners = state_per_month(customers, ["customer_id"], "updated_at", *span).select("_month", "customer_id", tidy_code("segment").alias("segment"))
     month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1)
     return owned.join(owners, ["_month", "customer_id"], "left").groupBy(month.alias("month"), "segment", "currency").agg(
         F.sum("contracts").alias("contracts"), F.count("customer_id").alias("customers"), F.sum("fees").cast("decimal(20,2)").alias("monthly_revenue"))

@@ -145,6 +145,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return out.select("_best.r.*")
 
 
+def delivered_values(columns: Sequence[str]) -> list[str]:
+    """The columns that tell rows apart when the same row is delivered again: all but load time and lineage."""
+    return [c for c in columns if c not in (LOAD_COL, SOURCE_COL, ENTITY_COL)]
+
+
+def latest_delivery(rows: DataFrame) -> DataFrame:
+    """Rows that are equal in all but load time and lineage once, as the latest load brought them."""
+    values = delivered_values(rows.columns)
+    lineage = [c for c in (SOURCE_COL, ENTITY_COL) if c in rows.columns]
+    last = F.max(F.struct(LOAD_COL, *lineage)).alias("_l")
+    return rows.groupBy(*values).agg(last).select(*[F.col(f"_l.{c}").alias(c) if c in (LOAD_COL, *lineage) else F.col(c) for c in rows.columns])
+
+
 def change_order(change_col: str) -> list[Column]:
     """Latest change first, NULL change times last, then the latest load."""
     return [F.col(change_col).isNotNull(), F.col(change_col), F.col(LOAD_COL)]

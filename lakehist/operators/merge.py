@@ -372,15 +372,11 @@ def version_chain(feed: DataFrame, keys: Sequence[str], change_col: str, tracked
     """
     columns = list(feed.columns)
     rows = changes.accepted_rows(feed, keys, change_col)
-    lineage = [c for c in ("__source_name", "__entity_name") if c in columns]
-    group = [c for c in columns if c not in (LOAD_COL, *lineage)]
-    rows = (rows.groupBy(*group)
-            .agg(F.max(F.struct(F.col(LOAD_COL), *[F.col(c) for c in lineage])).alias("_l"))
-            .select(*group, *[F.col(f"_l.{c}").alias(c) for c in (LOAD_COL, *lineage)])
-            .select(*columns))
-    values = F.struct(*[F.col(c) for c in group])
-    order = [F.col(change_col), F.col(LOAD_COL), values]
+    # Repeats are counted too: at most that slices a key that a plain window could still hold.
     slicer = slicer_for(rows, keys, F.col(change_col), slice_seconds, hot_key_rows)
+    rows = changes.latest_delivery(rows)
+    values = F.struct(*[F.col(c) for c in changes.delivered_values(columns)])
+    order = [F.col(change_col), F.col(LOAD_COL), values]
     rows = with_neighbors(rows, keys, order, list(tracked), slicer, prev_name="_p", next_name="_n")
     same = F.col("_p").isNotNull() & null_safe_equal([F.col(c) for c in tracked], [F.col(f"_p.{c}") for c in tracked])
     kept = rows.where(~same).drop("_p", "_n")

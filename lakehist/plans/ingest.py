@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
@@ -89,10 +89,15 @@ class LandedFeed:
     close_gap: dt.timedelta = ONE_MINUTE
 
 
+def record_number(name: str) -> Column:
+    """A raw field as a number: decimal digits that fit a bigint, after trimming; else NULL."""
+    digits = F.trim(F.col(name))
+    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+
+
 def usable_records(raw: DataFrame, feed: LandedFeed) -> tuple[DataFrame, DataFrame]:
     """Split raw records into usable ones, with the key as a number, and those to quarantine, with a reason."""
-    digits = F.trim(F.col(feed.key))
-    number = F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    number = record_number(feed.key)
     reason = F.when(F.col("n_fields") != F.col("expected"), F.lit("field_count")).when(number.isNull(), F.lit("key"))
     judged = raw.withColumn("reason", reason)
     return judged.where("reason IS NULL").drop("reason").withColumn(feed.key, number), judged.where("reason IS NOT NULL")

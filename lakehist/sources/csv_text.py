@@ -17,7 +17,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +86,35 @@ def parse_files(files: DataFrame, file_id: str = "file_id", content: str = "cont
     return src.mapInPandas(_parse_batches, RECORD_SCHEMA)
 
 
+def _cut(content: str, removed: Collection[int]) -> str:
+    """One CSV text without the records of these numbers, with their line ends; the rest stays as it is."""
+    mark = content[:1] if content.startswith(_BOM) else ""
+    lines = list(io.StringIO(content[len(mark):], newline=""))
+    reader = csv.reader(lines, delimiter=",", quotechar='"', doublequote=True, strict=False)
+    kept, start, number = [mark], 0, 0
+    for record in reader:
+        if not (record and number in removed):
+            kept += lines[start:reader.line_num]
+        start, number = reader.line_num, number + bool(record)
+    return "".join(kept)
+
+
+def remove_records(files: DataFrame, removed: str = "record_nos") -> DataFrame:
+    """Files (any columns, with ``content``) without the records whose numbers the array column ``removed`` lists.
+
+    Numbers are those of :func:`parse_files`.  Everything else in a text stays
+    character for character.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            batch["content"] = [_cut(text, set(numbers)) for text, numbers in zip(batch["content"], batch[removed], strict=True)]
+            yield batch
+
+    touched = files.where(F.size(removed) > 0).mapInPandas(cut, files.schema)
+    return touched.unionByName(files.where(F.coalesce(F.size(removed), F.lit(0)) <= 0))
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as rows: file_name (without its folders) and content."""
     whole = spark.read.text(path, wholetext=True)
