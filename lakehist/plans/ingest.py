@@ -12,7 +12,7 @@ from lakehist.functions.columns import (
     ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL, interval, null_safe_equal, ts_lit,
 )
 from lakehist.operators.sequence import slicer_for, with_neighbors
-from lakehist.sources import csv_text, tables
+from lakehist.sources import csv_folder, csv_text, tables
 
 
 def raw_column_names(records: DataFrame) -> list[str]:
@@ -24,15 +24,19 @@ def raw_column_names(records: DataFrame) -> list[str]:
     return [r[0] for r in heads.select("column_name").collect()]
 
 
+def column_names(headers: DataFrame, declared: list[str] | None = None) -> list[str]:
+    """The declared columns, then the header names found beyond them."""
+    names = list(declared or [])
+    return names + [n for n in raw_column_names(headers) if n not in names]
+
+
 def raw_records(files: DataFrame, keep: list[str] | None = None, declared: list[str] | None = None) -> DataFrame:
     """Data records of every landed file as all-string columns named by the cleaned header.
 
     The declared columns come first, whether or not any file has them; header
     names found beyond them are appended.
     """
-    names = list(declared or [])
-    names += [n for n in raw_column_names(csv_text.parse_headers(files)) if n not in names]
-    return csv_text.records_to_columns(csv_text.parse_files(files), names, keep)
+    return csv_text.records_to_columns(csv_text.parse_files(files), column_names(csv_text.parse_headers(files), declared), keep)
 
 
 def raw_ingest(spark: SparkSession, files: DataFrame, raw_table: str, preview_view: str = "raw_preview",
@@ -134,11 +138,14 @@ def files_to_history(spark: SparkSession, landing: str, arrivals: DataFrame, fee
 
     ``arrivals`` names each file (file_name) with its file_id, landed_at and
     source_system.  The raw table, the quarantined records and the history are
-    written under ``root``; each file is parsed once.  Returns the history.
+    written under ``root``.  Large files are parsed by many tasks.  Returns the history.
     """
-    files = csv_text.read_files(spark, landing).join(arrivals.select("file_name", "file_id"), "file_name")
+    chunks = csv_folder.read_chunks(spark, landing, f"{root}/landed_text/{feed.entity}")
+    named = arrivals.select("file_name", "file_id")
+    names = column_names(csv_folder.headers(chunks).join(named, "file_name").withColumn("record_no", F.lit(0)), declared)
+    records = csv_text.records_to_columns(csv_folder.records(chunks).join(named, "file_name"), names, ["file_id", "record_no", "n_fields", "expected"])
     raw, bad, sink = f"{root}/raw/{feed.entity}", f"{root}/quarantine/{feed.entity}", f"{root}/history/{feed.entity}"
-    tables.write_table(raw_records(files, keep=["file_id", "record_no", "n_fields", "expected"], declared=declared), raw, "overwrite")
+    tables.write_table(records, raw, "overwrite")
     usable, unusable = usable_records(spark.read.parquet(raw), feed)
     tables.write_table(unusable, bad, "overwrite")
     tables.write_history(spark, landed_history(file_states(usable, feed), arrivals, feed), sink)

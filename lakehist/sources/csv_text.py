@@ -20,7 +20,7 @@ import sys
 from collections.abc import Collection, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -115,12 +115,10 @@ def remove_records(files: DataFrame, removed: str = "record_nos") -> DataFrame:
     return touched.unionByName(files.where(F.coalesce(F.size(removed), F.lit(0)) <= 0))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows: file_name (without its folders) and content."""
-    whole = spark.read.text(path, wholetext=True)
+def file_name() -> Column:
+    """The name, without its folders, of the file that a row was read from."""
     # Spark gives names as parts of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return whole.select(name.alias("file_name"), F.col("value").alias("content"))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def parse_headers(files: DataFrame, file_id: str = "file_id", content: str = "content") -> DataFrame:
