@@ -121,7 +121,16 @@ def landed_history(states: DataFrame, arrivals: DataFrame, feed: LandedFeed, hot
     ``arrivals`` has file_id, landed_at and source_system.  A state equal to the
     key's state before it makes no version; a version ends one gap before the next.
     """
-    rows = states.join(arrivals.select("file_id", "landed_at", "source_system"), "file_id")
+    return state_versions(arrived_states(states, arrivals), feed, hot_key_rows)
+
+
+def arrived_states(states: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """States of files with the files' landed_at and source_system."""
+    return states.join(arrivals.select("file_id", "landed_at", "source_system"), "file_id")
+
+
+def state_versions(rows: DataFrame, feed: LandedFeed, hot_key_rows: int | None = None) -> DataFrame:
+    """Versions from states that carry file_id, landed_at and source_system; see :func:`landed_history`."""
     order = [F.col("landed_at"), F.col("file_id")]
     sliced = slicer_for(rows, [feed.key], F.col("landed_at"), hot_rows=hot_key_rows)
     rows = with_neighbors(rows, [feed.key], order, feed.columns, sliced)

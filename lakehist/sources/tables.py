@@ -181,6 +181,7 @@ class HistoryParts:
     schema: StructType
     open: list[str]
     closed: list[str]
+    snapshot: str
 
     def read(self, spark: SparkSession, paths: list[str] | None = None) -> DataFrame:
         paths = self.open + self.closed if paths is None else paths
@@ -196,7 +197,7 @@ def history_parts(spark: SparkSession, table: str) -> HistoryParts | None:
     fs, jpath = _fs(spark, _schema_file(table, base))
     text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(fs.open(jpath), "UTF-8")
     parts = [[f"{p}/{PART_COL}={name}" for p in paths] for name, paths in (("open", [done[-1][1]]), ("closed", [p for n, p in done if n >= base]))]
-    return HistoryParts(StructType.fromJson(json.loads(text)), *([p for p in paths if path_exists(spark, p)] for paths in parts))
+    return HistoryParts(StructType.fromJson(json.loads(text)), *([p for p in paths if path_exists(spark, p)] for paths in parts), snapshot=done[-1][1])
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame | None:
@@ -247,6 +248,21 @@ def publish_history(spark: SparkSession, table: str, name: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {nothing} WHERE false")
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` whose write was finished, in order."""
+    fs, jpath = _fs(spark, root)
+    found = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(name for name in found if path_exists(spark, f"{root}/{name}/_SUCCESS"))
+
+
+def publish_folders(spark: SparkSession, root: str, folders: list[str], name: str) -> None:
+    """Make the Parquet files of some folders in ``root`` readable in SQL as ``database.table``, in one step."""
+    database, table = name.split(".")
+    fs, jpath = _fs(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT * FROM parquet.`{fs.makeQualified(jpath).toString()}/{{{','.join(folders)}}}`")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, jpath = _fs(spark, path)
