@@ -88,16 +88,18 @@ def _refresh_staging(spark: SparkSession, layers: Layers) -> tuple[str, int]:
     tables.write_table(unusable, layers.path("quarantine", "all" if done is None else new[-1]), "overwrite")
     states = ingest.arrived_states(ingest.file_states(usable, feed), _read(spark, layers, "arrivals", new))
     if done is None:
-        path = tables.write_history(spark, ingest.state_versions(states, feed), sink)
+        tables.write_history(spark, ingest.state_versions(states, feed), sink)
     else:
         current = stored.read(spark, stored.open)
         touched = states.select(feed.key).distinct()
         seeds = current.join(touched, feed.key, "left_semi").select(
             F.lit(-1).cast("long").alias("file_id"), *feed.columns, F.col(FROM_COL).alias("landed_at"), F.col(SOURCE_COL).alias("source_system"))
         versions = ingest.state_versions(seeds.unionByName(states), feed)
-        path = tables.extend_history(spark, current.join(touched, feed.key, "left_anti").select(*current.columns).unionByName(versions), sink)
+        tables.extend_history(spark, current.join(touched, feed.key, "left_anti").select(*current.columns).unionByName(versions), sink)
     tables.publish_history(spark, sink, layers.name("staging"))
-    return tables.history_parts(spark, sink).snapshot, spark.read.parquet(path).count()
+    found = tables.history_parts(spark, sink)
+    written = [p for p in found.open + found.closed if p.startswith(found.snapshot)]
+    return found.snapshot, found.read(spark, written).count()
 
 
 def _replace(spark: SparkSession, layers: Layers, layer: str, rows: DataFrame) -> tuple[str, int]:

@@ -64,3 +64,15 @@ def test_late_files_and_failures(spark, folder):
     assert _status(spark, layers, "3") == {"raw": "Skipped", "staging": "Skipped", "core": "Success", "report": "Success"}
     assert _state(spark, layers) == want
     assert len(tables.committed_folders(spark, layers.path("arrivals"))) == 2
+
+
+def test_files_without_records(spark):
+    """A first run whose files hold nothing but headers leaves empty layers, which the next run fills."""
+    layers = core.customer_layers(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up files.
+    files = spark.sql("""SELECT * FROM VALUES (1L, 'Customer Id,Country\\n', TIMESTAMP_NTZ'2024-01-01', 'crm'),
+                         (2L, 'Customer Id,Country\\n7, Peru \\n', TIMESTAMP_NTZ'2024-01-02', 'crm') t(file_id, content, landed_at, source_system)""")
+    assert refresh(spark, layers, files.where("file_id = 1"), "1")
+    assert spark.table("report.customer").count() == 0
+    assert refresh(spark, layers, files, "2")
+    assert [tuple(r) for r in spark.table("report.customer").collect()] == [("Peru", 1, 0)]
