@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehist.functions.columns import (
-    ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL, interval, null_safe_equal, ts_lit,
+    ACTIVE_COL, ENTITY_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, SOURCE_COL, TO_COL, interval, ts_lit,
 )
-from lakehist.operators.sequence import slicer_for, with_neighbors
+from lakehist.operators.sequence import repeats, slicer_for, with_neighbors
 from lakehist.sources import csv_folder, csv_text, tables
 
 
@@ -134,8 +134,7 @@ def state_versions(rows: DataFrame, feed: LandedFeed, hot_key_rows: int | None =
     order = [F.col("landed_at"), F.col("file_id")]
     sliced = slicer_for(rows, [feed.key], F.col("landed_at"), hot_rows=hot_key_rows)
     rows = with_neighbors(rows, [feed.key], order, feed.columns, sliced)
-    same = F.col("_prev").isNotNull() & null_safe_equal([F.col(c) for c in feed.columns], [F.col("_prev")[c] for c in feed.columns])
-    rows = with_neighbors(rows.where(~same).drop("_prev", "_next"), [feed.key], order, ["landed_at"], sliced)
+    rows = with_neighbors(rows.where(~repeats(feed.columns, "_prev")).drop("_prev", "_next"), [feed.key], order, ["landed_at"], sliced)
     start, after = F.col("landed_at"), F.col("_next.landed_at")
     end = F.when(after.isNull(), ts_lit(OPEN_END)).otherwise(F.greatest(after - interval(feed.close_gap), start))
     return rows.select(*feed.columns, start.alias(LOAD_COL), F.col("source_system").alias(SOURCE_COL), F.lit(feed.entity).alias(ENTITY_COL),
