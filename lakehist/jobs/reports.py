@@ -71,8 +71,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    chain = version_chain(table(spark, folder, "customer_feed"), ["customer_id"], "updated_at", CUSTOMER_TRACKED)
-    return reports.attribute_changes(chain, "customer_id", [*CUSTOMER_VALUES, "loyalty_tier"])
+    feed = table(spark, folder, "customer_feed")
+    chain = version_chain(feed, ["customer_id"], "updated_at", CUSTOMER_TRACKED)
+    return reports.attribute_changes(chain, "customer_id", [*CUSTOMER_VALUES, "loyalty_tier"], source=feed.where("customer_id IS NOT NULL"))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:

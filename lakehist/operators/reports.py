@@ -228,10 +228,13 @@ def approx_distinct(feed: DataFrame, key: str, rsd: float = 0.005) -> DataFrame:
 
 
 def attribute_changes(versions: DataFrame, key: str, columns: Sequence[str],
-                      hot_key_rows: int | None = None) -> DataFrame:
-    """Per attribute, how many versions (other than a key's first) changed it."""
+                      hot_key_rows: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Per attribute, how many versions (other than a key's first) changed it.
+
+    ``source`` are the rows from which the versions were made; counting a key's rows there is cheaper.
+    """
     order = [F.col(FROM_COL), F.col(LOAD_COL), F.struct(*[F.col(c) for c in versions.columns])]
-    slicer = slicer_for(versions, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
+    slicer = slicer_for(versions if source is None else source, [key], F.col(FROM_COL), hot_rows=hot_key_rows)
     rows = with_neighbors(versions, [key], order, list(columns), slicer, prev_name="_p", next_name="_n")
     counts = rows.where(F.col("_p").isNotNull()).agg(
         *[F.count_if(~F.col(c).eqNullSafe(F.col(f"_p.{c}"))).cast("long").alias(c) for c in columns])
