@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakehist.functions.columns import ACTIVE_COL, FROM_COL, LOAD_COL, ONE_MINUTE, OPEN_END, TO_COL, interval, ts_lit
 from lakehist.operators import changes
-from lakehist.operators.sequence import slicer_for, time_slice, with_neighbors, with_running
+from lakehist.operators.sequence import slicer_for, with_neighbors, with_running, with_slices
 
 
 def tidy_text(text: Column) -> Column:
@@ -29,12 +29,11 @@ def dimension_versions(feed: DataFrame, keys: Sequence[str], change_col: str, cl
     """
     accepted = changes.accepted_rows(feed, keys, change_col)
     # The accepted rows are at least as many as those left after removing repeats, and cheaper to count.
-    slices = slicer_for(accepted, keys, F.col(change_col), hot_rows=hot_key_rows)
-    rows = changes.latest_delivery(accepted)
+    rows, slices = with_slices(accepted, keys, slicer_for(accepted, keys, F.col(change_col), hot_rows=hot_key_rows))
+    rows = changes.latest_delivery(rows)
     uncleaned = F.struct(*[F.col(c) for c in changes.delivered_values(feed.columns)])
-    rows = rows.select(*keys, F.col(change_col).alias("_at"), F.struct(LOAD_COL, cleaned[tie].alias("tie"), uncleaned.alias("values")).alias("_rank"),
+    rows = rows.select(*keys, *([slices] if slices else []), F.col(change_col).alias("_at"), F.struct(LOAD_COL, cleaned[tie].alias("tie"), uncleaned.alias("values")).alias("_rank"),
                        F.struct(*[c.alias(name) for name, c in cleaned.items()]).alias("_state"))
-    slices = None if slices is None else time_slice(F.col("_at"))
     order = [F.col("_at"), F.col("_rank")]
     rows = with_neighbors(rows, keys, order, ["_state"], slices)
     same = F.col("_prev").isNotNull() & F.col("_prev._state").eqNullSafe(F.col("_state"))
