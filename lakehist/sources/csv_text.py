@@ -1,7 +1,7 @@
 """Parse landed CSV files held as text, one file per row, into records.
 
 A CSV file whose quoted fields span lines cannot be split between tasks, so
-each file is parsed whole inside one task by Python's C-accelerated ``csv``
+each file is parsed inside one task by Python's C-accelerated ``csv``
 module; Spark spreads the files over tasks and does everything else.  The
 parser is permissive: records keep every field they have, and the header is
 returned next to each record so that Spark can map fields to names.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Collection, Iterator
 
@@ -37,13 +38,24 @@ _BOM = "\ufeff"
 _BATCH_ROWS = 4096
 
 
+def _lines(pieces: Iterator[str]) -> Iterator[str]:
+    """The lines, with their ends, of a text that was split at line feeds."""
+    held = next(pieces, "").removeprefix(_BOM)
+    for piece in pieces:
+        # A carriage return alone ends a line as well.
+        yield from io.StringIO(held + "\n", newline="") if "\r" in held else (held + "\n",)
+        held = piece
+    yield from io.StringIO(held, newline="")
+
+
 def split_records(text: str) -> list[list[str]]:
     """All non-blank records of one CSV text, header first, fields as written."""
-    if text.startswith(_BOM):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                        doublequote=True, strict=False)
-    return [rec for rec in reader if rec]
+    return list(_records(iter(text.split("\n"))))
+
+
+def _records(pieces: Iterator[str]) -> Iterator[list[str]]:
+    """The records of a text that was split at line feeds."""
+    return (rec for rec in csv.reader(_lines(pieces), delimiter=",", quotechar='"', doublequote=True, strict=False) if rec)
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,21 +68,29 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             v.clear()
         return frame
 
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
-            records = split_records(content or "")
-            if not records:
-                continue
-            header = records[0]
-            for no, rec in enumerate(records):
-                out["file_id"].append(int(file_id))
-                out["record_no"].append(no)
-                out["n_fields"].append(len(rec))
-                out["expected"].append(len(header))
-                out["header"].append(header)
-                out["fields"].append([v if v != "" else None for v in rec])
-                if len(out["file_id"]) >= _BATCH_ROWS:
-                    yield flush()
+    starts = itertools.count()
+    place = 0
+
+    def text_of(piece: tuple[int, int, str]) -> int:
+        """A number for each text; piece 0 begins a new one."""
+        nonlocal place
+        place = next(starts) if piece[1] == 0 else place
+        return place
+
+    pieces = itertools.chain.from_iterable(zip(b["file_id"], b["pos"], b["piece"], strict=True) for b in batches)
+    for _text, group in itertools.groupby(pieces, text_of):
+        first = next(group)
+        header = None
+        for no, rec in enumerate(_records(itertools.chain([first[2]], (p[2] for p in group)))):
+            header = header or rec
+            out["file_id"].append(int(first[0]))
+            out["record_no"].append(no)
+            out["n_fields"].append(len(rec))
+            out["expected"].append(len(header))
+            out["header"].append(header)
+            out["fields"].append([v if v != "" else None for v in rec])
+            if len(out["file_id"]) >= _BATCH_ROWS:
+                yield flush()
     if out["file_id"]:
         yield flush()
 
@@ -81,9 +101,12 @@ def parse_files(files: DataFrame, file_id: str = "file_id", content: str = "cont
     Columns: file_id, record_no, n_fields (fields in the record), expected
     (fields in the header), header (names as written) and fields (NULL for
     empty fields).
+
+    Texts reach Python line by line, so its memory depends neither on their
+    size nor on how many a task has.
     """
-    src = files.select(F.col(file_id).cast("long").alias("file_id"), F.col(content).alias("content"))
-    return src.mapInPandas(_parse_batches, RECORD_SCHEMA)
+    lines = files.select(F.col(file_id).cast("long").alias("file_id"), F.posexplode(F.split(content, "\n")).alias("pos", "piece"))
+    return lines.mapInPandas(_parse_batches, RECORD_SCHEMA)
 
 
 def _cut(content: str, removed: Collection[int]) -> str:
@@ -105,13 +128,13 @@ def remove_records(files: DataFrame, removed: str = "record_nos") -> DataFrame:
     Numbers are those of :func:`parse_files`.  Everything else in a text stays
     character for character.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(text: str, numbers: list[int]) -> str:
         csv.field_size_limit(sys.maxsize)
-        for batch in batches:
-            batch["content"] = [_cut(text, set(numbers)) for text, numbers in zip(batch["content"], batch[removed], strict=True)]
-            yield batch
+        return _cut(text, set(numbers))
 
-    touched = files.where(F.size(removed) > 0).mapInPandas(cut, files.schema)
+    # Without Arrow, Python gets few texts at a time, however many a task has.
+    cut_text = F.udf(cut, "string", useArrow=False)
+    touched = files.where(F.size(removed) > 0).withColumn("content", cut_text("content", removed))
     return touched.unionByName(files.where(F.coalesce(F.size(removed), F.lit(0)) <= 0))
 
 
