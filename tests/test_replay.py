@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lakehist.functions.columns import ts_lit
 from lakehist.jobs import common
 from lakehist.jobs import reference_sql as R
+from lakehist.operators import sequence
+from lakehist.plans import history
 from lakehist.plans.history import replay_batches
 from lakehist.sources import tables
 
@@ -54,3 +56,21 @@ def test_hot_keys_and_a_restart_give_the_same_history(spark, folder):
     replay_batches(spark, part.where(F.col("__data_loaded_at") <= ts_lit(loads[2])), common.CUSTOMER, f"{run}/restarted")
     restarted = replay_batches(spark, part, common.CUSTOMER, f"{run}/restarted")
     assert _rows(at_once) == _rows(one_by_one) == _rows(restarted)
+
+
+def test_many_tasks_share_a_large_key(spark, folder, monkeypatch):
+    feed = common.table(spark, folder, "customer_feed").where("customer_id = 1000001")
+    loads = _loads(feed)[:12]
+    part = feed.where(F.col("__data_loaded_at") <= ts_lit(loads[-1]))
+    run = tables.run_folder(spark, "replay_large_key")
+    one_task = replay_batches(spark, part.coalesce(1), common.CUSTOMER, f"{run}/one_task")
+    want = _rows(one_task)
+    monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(history, "merge_into", None)  # No batch is merged on its own.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shared = replay_batches(spark, part, common.CUSTOMER, f"{run}/shared")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert _rows(shared) == want
+    assert shared.select("_metadata.file_name").distinct().count() > 1
