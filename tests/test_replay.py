@@ -13,6 +13,7 @@ from lakehist.operators import sequence
 from lakehist.plans import history
 from lakehist.plans.history import replay_batches
 from lakehist.sources import tables
+from lakehist.streaming import feeds
 
 ONE_BY_ONE = 5
 
@@ -74,3 +75,15 @@ def test_many_tasks_share_a_large_key(spark, folder, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert _rows(shared) == want
     assert shared.select("_metadata.file_name").distinct().count() > 1
+
+
+def test_a_load_batch_in_several_files_is_merged_whole(spark, folder):
+    feed = common.table(spark, folder, "customer_feed").where("customer_id % 50 = 1")
+    run = tables.run_folder(spark, "replay_files")
+    for number, when in enumerate(_loads(feed)[:2]):
+        for half in range(2):
+            rows = feed.where((F.col("__data_loaded_at") == ts_lit(when)) & (F.pmod(F.xxhash64(*feed.columns), F.lit(2)) == half))
+            rows.coalesce(1).write.parquet(f"{run}/landing/{number}-{half}")
+    landed = spark.read.parquet(f"{run}/landing/*")
+    feeds.merge_stream(spark, f"{run}/landing/*", feed.schema, common.CUSTOMER, f"{run}/stream", f"{run}/checkpoint", landed, files_per_batch=1)
+    assert _rows(tables.read_history(spark, f"{run}/stream")) == _rows(replay_batches(spark, landed, common.CUSTOMER, f"{run}/at_once"))
