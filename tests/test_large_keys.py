@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakehist.jobs import common, core
-from lakehist.operators import reports
+from lakehist.operators import reports, timeline
 from lakehist.operators.dimension import dimension_versions
 from lakehist.operators.merge import version_chain
 from lakehist.operators.sequence import slicer_for
@@ -93,3 +93,11 @@ def test_line_ends_of_every_kind(spark):
     files = spark.createDataFrame(list(enumerate(texts)), "file_id long, content string").coalesce(1)
     got = [(r.file_id, r.fields) for r in csv_text.parse_files(files).orderBy("file_id", "record_no").collect()]
     assert got == [(0, ["a", "b"]), (0, ["1", "x\r\ny"]), (0, ["2", "z"]), (1, ["a", "b"]), (1, ["1", "x\ny"]), (2, ["a"]), (2, ["1"])]
+
+
+def test_states_that_change_nothing_are_left_out(spark):
+    days = [(1, "A"), (2, "A"), (3, "B"), (4, "B"), (5, "A"), (6, None), (7, None)]
+    rows = spark.createDataFrame([(1, v, DAY + dt.timedelta(n), DAY) for n, v in days], "k int, v string, updated_at timestamp_ntz, __data_loaded_at timestamp_ntz")
+    for hot in (-1, 0):
+        got = timeline.states(rows, ["k"], {"v": F.col("v")}, hot, changed=True).orderBy("since").collect()
+        assert [((r.since - DAY).days, r.v) for r in got] == [(1, "A"), (3, "B"), (5, "A"), (6, None)]
