@@ -11,6 +11,9 @@ a segment.
    family of suffix arrays batch by batch, in order of the documents' ids, and
    each batch learns which of its windows an earlier document has.
 
+Segments overlap, so together they are larger than the text.  They travel in
+``PARTS`` parts, one after another, and only one part is on disk at a time.
+
 A passage that many documents share is settled within each slice first, so it
 travels once per slice.  At its edges each document's segments differ but have
 the passage's anchors.  Windows of such crowded anchors travel alone, to the task
@@ -20,6 +23,7 @@ of their own hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +41,8 @@ WINDOW, GRAM = 50, 24
 ANCHOR_TEXT_BYTES, SEGMENT_TEXT_BYTES = 64 << 20, 8 << 20
 # An anchor is crowded beyond this many segments.  In very large tables the limit grows so that at most CROWDED anchors are.
 CROWD, CROWDED = 2_000, 1_000_000
-# Bytes of segments that are indexed at once, and rows of ranges that are broadcast (about 50 MB).
-BATCH, BROADCAST_RANGES = 1 << 20, 1_000_000
+# Bytes of segments that are indexed at once, and parts in which all segments travel.
+BATCH, PARTS = 1 << 20, 2
 _SLICE = 2 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -189,9 +193,7 @@ def _shared_ranges(answers: DataFrame) -> DataFrame:
 
 def _with_ranges(documents: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """Documents with the list of their ranges."""
-    listed = stored(ranges.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeats")
-    if (listed.agg(F.sum(F.size("ranges"))).first()[0] or 0) <= BROADCAST_RANGES:
-        listed = F.broadcast(listed)
+    listed = stored(ranges.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeats", free_shuffles=True)
     keyed = listed.withColumnsRenamed({"doc": "__doc", "text_hash": "__hash"})
     return documents.join(keyed, (F.coalesce("doc", F.lit(_LAST)) == F.col("__doc")) & (F.col("text_hash") == F.col("__hash")), how).drop("__doc", "__hash")
 
@@ -203,8 +205,8 @@ def _listed(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(x.to_numpy() + offsets[row] for x in lists.flatten().flatten())
 
 
-def _sent_segments(documents: DataFrame, window: int, shards: int, anchor_shards: int, crowded: np.ndarray) -> DataFrame:
-    """The text of all segments that may repeat; those settled within their slice travel without text."""
+def _sent_segments(documents: DataFrame, window: int, shards: int, anchor_shards: int, crowded: np.ndarray, part: int, parts: int) -> DataFrame:
+    """The text of one part of the segments that may repeat; those settled within their slice travel without text."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
@@ -220,7 +222,8 @@ def _sent_segments(documents: DataFrame, window: int, shards: int, anchor_shards
             held = window_hashes(_VALUE[data], window)
 
             def pieces(shard: np.ndarray, begin: np.ndarray, length: np.ndarray, row: np.ndarray, with_text: bool = True) -> pa.RecordBatch:
-                order = np.argsort(shard, kind="stable")
+                order = np.flatnonzero(shard % np.uint64(parts) == part)
+                order = order[np.argsort(shard[order], kind="stable")]
                 shard, begin, length, row = shard[order], begin[order], length[order], row[order]
                 first = _steps(shard)
                 size = length if with_text else np.zeros_like(length)
@@ -276,7 +279,7 @@ def _repeated_ranges(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def cut_repeated_bytes(documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
-                       anchor_bytes: int = ANCHOR_TEXT_BYTES, segment_bytes: int = SEGMENT_TEXT_BYTES, crowd: int = CROWD) -> DataFrame:
+                       anchor_bytes: int = ANCHOR_TEXT_BYTES, segment_bytes: int = SEGMENT_TEXT_BYTES, crowd: int = CROWD, parts: int = PARTS) -> DataFrame:
     """Cut every string of ``window`` bytes that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8, and strings are judged on the input, not on what
@@ -292,11 +295,12 @@ def cut_repeated_bytes(documents: DataFrame, window: int = WINDOW, doc_id: str =
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_shards, shards = size // anchor_bytes + 1, size // segment_bytes + 1
     most = max(crowd, size // CROWDED)
-    answers = stored(_answers(_sent_anchors(rows, window, anchor_shards), most), "repeats")
+    answers = stored(_answers(_sent_anchors(rows, window, anchor_shards), most), "repeats", free_shuffles=True)
     listed = answers.where((F.col("kind") == _CROWDED) & (F.octet_length("keys") > 0)).select("shard", "keys").collect()
     crowded = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r.keys, np.uint32).astype(np.uint64) * np.uint64(anchor_shards) + np.uint64(r.shard) for r in listed)])
     shared = _with_ranges(rows, _shared_ranges(answers), "inner")
-    found = _repeated_ranges(_sent_segments(shared, window, shards, anchor_shards, crowded), window)
+    sent = (_sent_segments(shared, window, shards, anchor_shards, crowded, part, parts) for part in range(parts))
+    found = reduce(DataFrame.union, [stored(_repeated_ranges(pieces, window), "repeats", free_shuffles=True) for pieces in sent])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -28,13 +29,28 @@ def expected(rows, window):
         yield row[0], bytes(b for b, r in zip(data, removed) if not r), len(data), sum(removed), spans
 
 
-@pytest.mark.parametrize("sizes", [{}, {"anchor_bytes": 20_000, "segment_bytes": 9_000, "crowd": 3}])
+@pytest.mark.parametrize("sizes", [{}, {"anchor_bytes": 20_000, "segment_bytes": 9_000, "crowd": 3}, {"segment_bytes": 9_000, "parts": 3}])
 def test_equals_plain_search(spark, rows, documents, sizes):
     clashing = documents.withColumns({"ranges": F.lit(1), "doc": F.lit("x"), "text_hash": F.lit(None), "kept": F.lit(2)})
     got = cut_repeated_bytes(clashing, **sizes)
     assert sorted(map(repr, ((r[0], bytes(r[1]), *r[2:]) for r in got.collect()))) == sorted(map(repr, expected(rows, 50)))
 
 
+def test_what_was_shuffled_is_deleted_step_by_step(spark, documents):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    cut = cut_repeated_bytes(documents)
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert cut.count() == documents.count()
+
+
 def test_empty_table(nothing):
     assert cut_repeated_bytes(nothing).count() == 0
 
