@@ -156,11 +156,16 @@ class FMIndex:
         least = np.full(phrases.shape, none)
         (shorter, shorter_begin), (longer, _) = self.intervals
         low, high = np.zeros(len(phrases), np.int64), np.zeros(len(phrases), np.int64)
+        # The ends of all phrases are searched together, however long each phrase is.
+        whole = np.flatnonzero(lengths >= depth)
+        ends = phrases[whole[:, None], lengths[whole, None] - np.arange(depth - 1, 0, -1)]
+        low[whole], high[whole] = self.search(ends, np.full(len(whole), depth - 1))
         for i in reversed(range(phrases.shape[1] - depth + 1)):
-            # Phrases that end here, and those whose match broke off, are searched from scratch.
             live = lengths >= i + depth
-            fresh = np.flatnonzero(live & (low >= high))
-            low[fresh], high[fresh] = self.search(phrases[fresh, i + 1:i + depth], np.full(len(fresh), depth - 1))
+            # A match that broke off is searched from scratch.
+            fresh = np.flatnonzero((lengths > i + depth) & (low >= high))
+            if len(fresh):
+                low[fresh], high[fresh] = self.search(phrases[fresh, i + 1:i + depth], np.full(len(fresh), depth - 1))
             at = np.flatnonzero(live & (low < high))
             a, b = self.extend(phrases[at, i], low[at], high[at])
             hit = a < b

@@ -6,11 +6,11 @@ group of ``ANCHOR`` neighbouring words with the least hash) sends it.
 Consecutive runs mostly share their anchor and travel as one segment, so about
 three words are moved for each word of the corpus.
 
-A shard builds a compressed FM-index over its segments and streams them
-through it: backward search over the wavelet matrix gives the matching
-statistics, and each run of words learns the least document id among its
-occurrences.  A run that also starts in a document with a smaller id is
-removed there.
+A shard builds compressed FM-indexes over its segments, those of some anchors
+at a time, and streams the segments through them: backward search over the
+wavelet matrix gives the matching statistics, and each run of words learns the
+least document id among its occurrences.  A run that also starts in a document
+with a smaller id is removed there.
 
 Copies of a segment within one slice of the input are settled before the
 shuffle: all but the one of the least document id are repeats already.  The
@@ -38,6 +38,8 @@ WINDOW = 13
 ANCHOR = 4
 # Text whose segments fill one shard: about two million words travel to it.
 SHARD_TEXT_BYTES = 5_000_000
+# Words that a shard indexes at once, a single anchor's aside: building an index takes over 100 bytes for each.
+INDEX_WORDS = 200_000
 # In very large tables an anchor counts as crowded later, so that at most this many are.
 CROWDED = 1_000_000
 # Removal spans are broadcast up to this number (about 50 MB), and joined by shuffle beyond it.
@@ -176,7 +178,7 @@ def _pieces(batch: pa.RecordBatch, window: int, shards: int, crowded: np.ndarray
 
 
 def _values(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table.column(column)), kind)
+    return np.frombuffer(b"".join(x.as_buffer() for x in table.column(column)), kind)
 
 
 def _repeated(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
@@ -190,10 +192,23 @@ def _repeated(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     shared = np.flatnonzero(count[kind] > 1)
     if not len(shared):
         return (np.zeros(0, np.int64),) * 4
-    lengths, docs, texts, begins, first = (x[shared] for x in (lengths, docs, texts, begins, first))
+    # For the same reason the segments of some anchors can be indexed without the others.
+    shared = shared[np.argsort(kind[shared], kind="stable")]
+    heads = np.flatnonzero(np.diff(kind[shared], prepend=-1))
+    portion = (np.cumsum(lengths[shared]) - lengths[shared])[heads] // INDEX_WORDS
+    words, found = _values(table, "words", np.uint32), []
+    for part in np.split(shared, heads[1:][np.diff(portion) > 0]):
+        row, begin, end = _repeated_runs(words[_places(first[part], lengths[part])], lengths[part], docs[part], window)
+        row = part[row]
+        found.append((docs[row], texts[row], begin + begins[row], end + begins[row]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _repeated_runs(words: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which words of which segments repeat those of a smaller document: segment, begin and end."""
     owner = np.repeat(np.arange(len(lengths)), lengths)
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    symbols = np.unique(_values(table, "words", np.uint32)[first[owner] + inner], return_inverse=True)[1] + 1
+    symbols = np.unique(words, return_inverse=True)[1] + 1
     text = np.zeros(len(symbols) + len(lengths), np.int64)
     text[np.arange(len(symbols)) + owner] = symbols
     labels = np.zeros(len(text), np.int64)
@@ -204,8 +219,7 @@ def _repeated(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     earlier = index.least_labels(streamed, lengths) < docs[:, None]
     begin, end = runs(earlier.ravel(), np.repeat(np.arange(len(lengths)), streamed.shape[1]))
     row = begin // streamed.shape[1]
-    offset = begins[row] - row * streamed.shape[1]
-    return docs[row], texts[row], begin + offset, end + offset + window - 1
+    return row, begin - row * streamed.shape[1], end - row * streamed.shape[1] + window - 1
 
 
 def _all_pieces(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,34 @@ def test_edges_of_a_common_passage_spread_over_shards(spark, documents):
     assert _cut_words(repeats._spans(keyed(documents), 5, 50)) == _cut_words(repeats._spans(keyed(documents), 5))
 
 
+def test_a_shard_is_indexed_in_portions(monkeypatch):
+    # Made-up documents: the second slice of the input repeats all texts of the first.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 5_000, 1_000))) for _ in range(300)]
+    slices = [pa.RecordBatch.from_pydict({"doc": np.arange(300) + n, "text_hash": np.arange(300), "text": texts}) for n in (0, 300)]
+    sent = [next(repeats._pieces(x, 13, 1, np.zeros(0, np.uint64))) for x in slices]
+    shard = pa.Table.from_batches(sent)
+    words = sum(len(x.as_buffer()) for x in shard.column("words")) // 4
+
+    def repeated():
+        tracemalloc.start()
+        try:
+            return sorted(zip(*(x.tolist() for x in repeats._repeated(shard, 13)))), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    found, peak = repeated()
+    assert peak < 50 * words
+    covered = np.zeros((300, 1_001), np.int64)
+    for doc, text, begin, end in found:
+        assert doc == text + 300
+        covered[text, begin] += 1
+        covered[text, end] -= 1
+    assert (np.cumsum(covered, 1)[:, :1_000] > 0).all()
+    monkeypatch.setattr(repeats, "INDEX_WORDS", 10 * words)
+    assert repeated()[0] == found
+
+
 def test_passages_far_into_a_long_document_keep_their_anchors():
     hashes = np.random.default_rng(3).integers(0, 2**63, (1 << 23) + 3_000, dtype=np.uint64)
     begin, end, anchor = repeats._anchored(Words(hashes, hashes, hashes, np.array([0, len(hashes)])), 13)
